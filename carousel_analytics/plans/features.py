@@ -73,12 +73,18 @@ def offer_pay_history(pays: DataFrame, taps: DataFrame, w: FeatureWindows) -> Da
 
 
 def assemble_features(
-    label: DataFrame, slots: DataFrame, offers: DataFrame, extra_keys: list[str] = ()
+    label: DataFrame,
+    slots: DataFrame,
+    offers: DataFrame,
+    extra_keys: list[str] = (),
+    expand: bool = True,
 ) -> DataFrame:
     """Join compact label keys to both histories and expand to one row per output row.
 
     ``label`` has ``extra_keys + LABEL_KEYS + n_prints, n_taps``; ``slots`` and ``offers``
-    are keyed by ``extra_keys`` plus the slot or offer keys.
+    are keyed by ``extra_keys`` plus the slot or offer keys.  With ``expand=False`` the
+    rows stay compact and carry their multiplicity in a ``weight`` column, which lets
+    summaries over the feature table avoid materialising the fan-out.
     """
     extra = list(extra_keys)
     joined = (
@@ -95,6 +101,8 @@ def assemble_features(
     )
     rows = zero_fill(rows, MEASURES)
     rows = rows.withColumn("sum_pays_past", F.col("sum_pays_past").cast(schemas.MONEY_SUM))
+    if not expand:
+        return rows.withColumnRenamed("_n", "weight")
     return replicate(rows, "_n")
 
 
@@ -112,11 +120,26 @@ def carousel_features(
     ``pays`` has ``pay_date, total, user_id, value_prop``.  The output has no key: a print
     matching ``n`` same-day taps gives ``max(n, 1)`` rows and repeated prints repeat.
     """
+    return weighted_features(
+        prints, taps, pays, pivot, label_weeks, history_weeks, expand=True
+    ).select(schemas.FEATURE_COLUMNS)
+
+
+def weighted_features(
+    prints: DataFrame,
+    taps: DataFrame,
+    pays: DataFrame,
+    pivot: str | dt.date,
+    label_weeks: int = 1,
+    history_weeks: int = 3,
+    expand: bool = False,
+) -> DataFrame:
+    """The feature rows of one pivot, compact: distinct rows with a ``weight`` count."""
     w = FeatureWindows(pivot, label_weeks, history_weeks)
     label = label_week_counts(prints, taps, w)
     slots = slot_history(prints, taps, w)
     offers = offer_pay_history(pays, taps, w)
-    return assemble_features(label, slots, offers).select(schemas.FEATURE_COLUMNS)
+    return assemble_features(label, slots, offers, expand=expand)
 
 
 def run_carousel_features(
