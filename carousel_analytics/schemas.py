@@ -76,3 +76,6 @@ QUARANTINE = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+
+# Feature rows of many pivots, as stored in the pivot-partitioned product table.
+PIVOTED_FEATURES = T.StructType([T.StructField("pivot_date", T.DateType())] + FEATURES.fields)
