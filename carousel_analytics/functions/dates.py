@@ -18,7 +18,7 @@ def as_date(value: str | dt.date | Column) -> Column:
     Columns are parsed strictly; a value that is not a valid date becomes NULL.
     """
     if isinstance(value, Column):
-        return F.try_to_date(value, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(value, "yyyy-MM-dd")
     return F.lit(parse_date(value))
 
 

@@ -24,6 +24,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -36,7 +40,7 @@ def _norm(v, digits):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), repr(x) if isinstance(x, tuple) else (x if x is not None else 0)) for x in row)
 
 
 def normalize_rows(rows, digits=6):
