@@ -85,19 +85,22 @@ def _merge_partitions(
     dest: str,
     schema: T.StructType,
     new_rows: DataFrame,
-    new_files: DataFrame,
+    new_lines: DataFrame,
     part_col: str,
 ) -> None:
-    """Rewrite the partitions ``new_rows`` touch as other files' stored rows plus them.
+    """Rewrite the partitions ``new_rows`` touch as their stored rows, minus any earlier
+    copy of the lines being loaded, plus ``new_rows``.
 
-    The rows kept from storage are checkpointed before the write, so the rewrite never
-    reads the partitions it is replacing.
+    ``new_lines`` holds the ``file_name, line_no`` of every line being loaded (good or
+    not), so a line loaded twice, by a replayed batch or a restarted run, replaces its
+    earlier copy instead of adding to it.  The merged rows are checkpointed before the
+    write, so the rewrite never reads the partitions it is replacing.
     """
     existing = _read_or_empty(spark, dest, schema)
     touched = new_rows.select(F.col(part_col).alias("_part")).distinct()
-    kept = existing.join(touched, existing[part_col].eqNullSafe(touched["_part"]), "left_semi").join(
-        new_files, "file_name", "left_anti"
-    )
+    kept = existing.join(
+        touched, existing[part_col].eqNullSafe(touched["_part"]), "left_semi"
+    ).join(new_lines, ["file_name", "line_no"], "left_anti")
     merged = kept.unionByName(new_rows.select(schema.fieldNames())).checkpoint(eager=True)
     write_day_partitioned(merged, dest, part_col, dynamic=True)
 
@@ -110,9 +113,14 @@ def load_source(
     env: str,
     *,
     incremental: bool,
+    headers: DataFrame | None = None,
 ) -> None:
-    """Write one source's good rows and quarantined lines from ``lines`` (whole files)."""
-    classified = classify(lines, spec)
+    """Write one source's good rows and quarantined lines from ``lines``.
+
+    ``headers`` (``file_name, header``) supplies CSV headers of files whose first line is
+    not among ``lines``, as when a stream delivers a file over several batches.
+    """
+    classified = classify(lines, spec, headers)
     rows = good_rows(classified, spec, lineage=True)
     bad = bad_lines(classified).select(QUARANTINE_TABLE.fieldNames())
     table = raw_table_path(root, env, spec.table_name)
@@ -121,9 +129,9 @@ def load_source(
         write_day_partitioned(rows, table, spec.partition_column)
         write_day_partitioned(bad, quarantine, "landing_day")
         return
-    files = lines.where(F.col("source") == spec.source).select("file_name").distinct()
-    _merge_partitions(spark, table, stored_schema(spec), rows, files, spec.partition_column)
-    _merge_partitions(spark, quarantine, QUARANTINE_TABLE, bad, files, "landing_day")
+    keys = lines.where(F.col("source") == spec.source).select("file_name", "line_no")
+    _merge_partitions(spark, table, stored_schema(spec), rows, keys, spec.partition_column)
+    _merge_partitions(spark, quarantine, QUARANTINE_TABLE, bad, keys, "landing_day")
 
 
 def _file_list(lines: DataFrame) -> DataFrame:

@@ -54,11 +54,19 @@ def read_specs(specs: DataFrame) -> list[SourceSpec]:
     return out
 
 
-def classify(lines: DataFrame, spec: SourceSpec) -> DataFrame:
+def file_headers(lines: DataFrame, spec: SourceSpec) -> DataFrame:
+    """``file_name, header``: the column names on the first line of each CSV file."""
+    return lines.where((F.col("source") == spec.source) & (F.col("line_no") == 1)).select(
+        "file_name", header_names(line_text("body"), spec.delimiter or ",").alias("header")
+    )
+
+
+def classify(lines: DataFrame, spec: SourceSpec, headers: DataFrame | None = None) -> DataFrame:
     """The source's lines with ``verdict`` and the typed columns of its schema.
 
     For CSV the first line of each file is its header and binds the columns by name; the
-    headers (one short row per file) are joined back to the file's lines.
+    headers (one short row per file) are joined back to the file's lines.  ``headers``
+    adds headers of files whose first line is not in ``lines``.
     """
     own = lines.where(F.col("source") == spec.source)
     base = ["file_name", "line_no", "source", "landed_at", "body"]
@@ -66,10 +74,11 @@ def classify(lines: DataFrame, spec: SourceSpec) -> DataFrame:
         parsed = own.select(*base, parse_event_line("body").alias("_p"))
     else:
         delim = spec.delimiter or ","
-        headers = own.where(F.col("line_no") == 1).select(
-            "file_name", header_names(line_text("body"), delim).alias("_header")
-        )
-        parsed = own.join(headers, "file_name", "left").select(
+        known = file_headers(own, spec)
+        if headers is not None:
+            known = known.unionByName(headers.select("file_name", "header")).dropDuplicates(["file_name"])
+        known = known.withColumnRenamed("header", "_header")
+        parsed = own.join(known, "file_name", "left").select(
             *base,
             parse_pay_line(
                 "body", F.col("line_no") <= F.lit(max(spec.header_lines, 1)), F.col("_header"), delim
