@@ -12,7 +12,7 @@ Verdicts: ``good``, ``header``, ``blank``, ``bad_json`` (not one JSON object),
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
@@ -33,6 +33,18 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus the given columns, each evaluated exactly once per row.
+
+    The columns come out of a generator (``inline`` of a one-element array of structs).
+    The optimizer does not substitute generator output into later filters or collapse it
+    into later projections, so an expensive expression such as a JSON parse or a line
+    verdict is not re-derived wherever a later filter or column refers to it.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def strict_date(text: Column) -> Column:
     """A ``yyyy-mm-dd`` string as a date; NULL unless it is a real calendar date."""
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
@@ -51,51 +63,63 @@ def _null_or(t: Column, *kinds: str) -> Column:
     return t.isNull() | t.isin("VOID", *kinds)
 
 
-def parse_event_line(body: str | Column = "body") -> Column:
-    """A struct ``verdict, user_id, event_data, day`` for one JSON line of prints or taps.
+def parse_event_lines(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` plus ``verdict, user_id, event_data, day`` for JSON lines of prints or taps.
 
     A line is good when it is one JSON object whose ``day`` is a ``yyyy-mm-dd`` date or
     null, ``user_id`` an integer or null, and ``event_data`` absent, null or an object with
     an integer-or-null ``position`` and a string-or-null ``value_prop``.  Other fields are
     ignored; key order and surrounding white space do not matter.  Typed fields are NULL
     unless the line is good.
+
+    The work is staged in separate projections (parse, then type checks, then verdict,
+    then typed values) so that each JSON text is parsed once per line; a single nested
+    expression would repeat the parse for every field that refers to it.
     """
+    keep = df.columns
     text = line_text(body)
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    t_user, t_day = _vtype(v, "$.user_id"), _vtype(v, "$.day")
-    t_event = _vtype(v, "$.event_data")
-    t_pos, t_offer = _vtype(v, "$.event_data.position"), _vtype(v, "$.event_data.value_prop")
-    day_text = F.try_variant_get(v, "$.day", "string")
-    day = strict_date(day_text)
-    event_is_object = t_event.startswith("OBJECT")
+    parsed = computed_once(df, _text=text, _v=F.try_parse_json(text))
+    v = F.col("_v")
+    typed = parsed.select(
+        "*",
+        F.schema_of_variant(v).alias("_kind"),
+        _vtype(v, "$.user_id").alias("_t_user"),
+        _vtype(v, "$.day").alias("_t_day"),
+        _vtype(v, "$.event_data").alias("_t_event"),
+        _vtype(v, "$.event_data.position").alias("_t_pos"),
+        _vtype(v, "$.event_data.value_prop").alias("_t_offer"),
+        strict_date(F.try_variant_get(v, "$.day", "string")).alias("_day"),
+    )
+    t_user, t_day, t_event = F.col("_t_user"), F.col("_t_day"), F.col("_t_event")
     types_ok = (
         _null_or(t_user, "BIGINT")
         & _null_or(t_day, "STRING")
-        & (_null_or(t_event) | event_is_object)
-        & _null_or(t_pos, "BIGINT")
-        & _null_or(t_offer, "STRING")
+        & (_null_or(t_event) | t_event.startswith("OBJECT"))
+        & _null_or(F.col("_t_pos"), "BIGINT")
+        & _null_or(F.col("_t_offer"), "STRING")
     )
     verdict = (
-        F.when(is_blank(text), F.lit("blank"))
-        .when(v.isNull() | ~kind.startswith("OBJECT"), F.lit("bad_json"))
+        F.when(is_blank(F.col("_text")), F.lit("blank"))
+        .when(v.isNull() | ~F.col("_kind").startswith("OBJECT"), F.lit("bad_json"))
         .when(~types_ok, F.lit("bad_type"))
-        .when((t_day == "STRING") & day.isNull(), F.lit("bad_date"))
+        .when((t_day == "STRING") & F.col("_day").isNull(), F.lit("bad_date"))
         .otherwise(F.lit("good"))
     )
-    good = verdict == "good"
+    judged = computed_once(typed, verdict=verdict)
+    good = F.col("verdict") == "good"
     event_data = F.when(
-        good & event_is_object,
+        good & t_event.startswith("OBJECT"),
         F.struct(
             F.try_variant_get(v, "$.event_data.position", "bigint").alias("position"),
             F.try_variant_get(v, "$.event_data.value_prop", "string").alias("value_prop"),
         ),
     )
-    return F.struct(
-        verdict.alias("verdict"),
+    return judged.select(
+        *keep,
+        "verdict",
         F.when(good, F.try_variant_get(v, "$.user_id", "bigint")).alias("user_id"),
         event_data.cast(schemas.EVENT_DATA).alias("event_data"),
-        F.when(good, day).alias("day"),
+        F.when(good, F.col("_day")).alias("day"),
     )
 
 
@@ -139,47 +163,66 @@ def valid_header(names: Column, expected: list[str]) -> Column:
     )
 
 
-def parse_pay_line(
-    body: str | Column,
+def parse_pay_lines(
+    df: DataFrame,
     is_header: Column,
-    header: Column,
+    header: str = "header",
+    body: str = "body",
     delimiter: str = ",",
-) -> Column:
-    """A struct ``verdict, pay_date, total, user_id, value_prop`` for one pays CSV line.
+) -> DataFrame:
+    """``df`` plus ``verdict, pay_date, total, user_id, value_prop`` for pays CSV lines.
 
-    ``header`` is the file's header names (an array); columns are bound by name, not by
-    position.  A data line is good when it has exactly four fields: a ``yyyy-mm-dd`` date
-    or empty, a decimal with at most two places or empty, an integer, and any text (empty
-    means NULL).
+    ``header`` names a column holding the file's header names (an array); columns are
+    bound by name, not by position.  A data line is good when it has exactly four fields:
+    a ``yyyy-mm-dd`` date or empty, a decimal with at most two places or empty, an
+    integer, and any text (empty means NULL).  Staged like ``parse_event_lines``.
     """
     cols = schemas.PAYS_HEADER
-    text = line_text(body)
+    keep = df.columns
     pattern = csv_fields_pattern(len(cols), delimiter)
-    matched = text.rlike(pattern)
-    fields = F.array(*[unquote(F.regexp_extract(text, pattern, i + 1)) for i in range(len(cols))])
+    text = line_text(body)
+    staged = computed_once(df, _text=text, _is_header=is_header)
+    split = computed_once(
+        staged,
+        _matched=F.col("_text").rlike(pattern),
+        _fields=F.array(
+            *[unquote(F.regexp_extract(F.col("_text"), pattern, i + 1)) for i in range(len(cols))]
+        ),
+    )
+    h = F.col(header)
 
     def field(name: str) -> Column:
-        return F.element_at(fields, F.array_position(header, F.lit(name)).cast("int"))
-
-    date_text, amount_text = field("pay_date"), field("total")
-    user_text, offer_text = field("user_id"), field("value_prop")
-    pay_date = strict_date(date_text)
-    total = F.when(amount_text.rlike(AMOUNT), amount_text.try_cast(schemas.PAYS["total"].dataType))
-    user_id = F.when(user_text.rlike(INTEGER), user_text.try_cast("bigint"))
+        return F.element_at(F.col("_fields"), F.array_position(h, F.lit(name)).cast("int"))
+
+    bound = split.select(
+        "*",
+        field("pay_date").alias("_d"),
+        field("total").alias("_a"),
+        field("user_id").alias("_u"),
+        field("value_prop").alias("_o"),
+    )
+    typed = bound.select(
+        "*",
+        strict_date(F.col("_d")).alias("_pay_date"),
+        F.when(F.col("_a").rlike(AMOUNT), F.col("_a").try_cast(schemas.PAYS["total"].dataType)).alias("_total"),
+        F.when(F.col("_u").rlike(INTEGER), F.col("_u").try_cast("bigint")).alias("_user"),
+    )
     verdict = (
-        F.when(is_header, F.lit("header"))
-        .when(is_blank(text), F.lit("blank"))
-        .when(~matched | header.isNull() | ~valid_header(header, cols), F.lit("bad_field_count"))
-        .when(user_id.isNull(), F.lit("bad_type"))
-        .when((date_text != "") & pay_date.isNull(), F.lit("bad_date"))
-        .when((amount_text != "") & total.isNull(), F.lit("bad_amount"))
+        F.when(F.col("_is_header"), F.lit("header"))
+        .when(is_blank(F.col("_text")), F.lit("blank"))
+        .when(~F.col("_matched") | h.isNull() | ~valid_header(h, cols), F.lit("bad_field_count"))
+        .when(F.col("_user").isNull(), F.lit("bad_type"))
+        .when((F.col("_d") != "") & F.col("_pay_date").isNull(), F.lit("bad_date"))
+        .when((F.col("_a") != "") & F.col("_total").isNull(), F.lit("bad_amount"))
         .otherwise(F.lit("good"))
     )
-    good = verdict == "good"
-    return F.struct(
-        verdict.alias("verdict"),
-        F.when(good, pay_date).alias("pay_date"),
-        F.when(good, total).alias("total"),
-        F.when(good, user_id).alias("user_id"),
-        F.when(good & (offer_text != ""), offer_text).alias("value_prop"),
+    judged = computed_once(typed, verdict=verdict)
+    good = F.col("verdict") == "good"
+    return judged.select(
+        *keep,
+        "verdict",
+        F.when(good, F.col("_pay_date")).alias("pay_date"),
+        F.when(good, F.col("_total")).alias("total"),
+        F.when(good, F.col("_user")).alias("user_id"),
+        F.when(good & (F.col("_o") != ""), F.col("_o")).alias("value_prop"),
     )

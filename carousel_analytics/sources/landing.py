@@ -18,8 +18,8 @@ from carousel_analytics import schemas
 from carousel_analytics.functions.lines import (
     header_names,
     line_text,
-    parse_event_line,
-    parse_pay_line,
+    parse_event_lines,
+    parse_pay_lines,
 )
 
 LINEAGE = ["file_name", "line_no"]
@@ -71,22 +71,16 @@ def classify(lines: DataFrame, spec: SourceSpec, headers: DataFrame | None = Non
     own = lines.where(F.col("source") == spec.source)
     base = ["file_name", "line_no", "source", "landed_at", "body"]
     if spec.file_format == "ndjson":
-        parsed = own.select(*base, parse_event_line("body").alias("_p"))
-    else:
-        delim = spec.delimiter or ","
-        known = file_headers(own, spec)
-        if headers is not None:
-            known = known.unionByName(headers.select("file_name", "header")).dropDuplicates(["file_name"])
-        known = known.withColumnRenamed("header", "_header")
-        parsed = own.join(known, "file_name", "left").select(
-            *base,
-            parse_pay_line(
-                "body", F.col("line_no") <= F.lit(max(spec.header_lines, 1)), F.col("_header"), delim
-            ).alias("_p"),
-        )
-    return parsed.select(
-        *base, F.col("_p.verdict").alias("verdict"), *[F.col(f"_p.{c}").alias(c) for c in spec.schema.fieldNames()]
+        return parse_event_lines(own.select(*base))
+    delim = spec.delimiter or ","
+    known = file_headers(own, spec)
+    if headers is not None:
+        known = known.unionByName(headers.select("file_name", "header")).dropDuplicates(["file_name"])
+    with_header = own.select(*base).join(known, "file_name", "left")
+    parsed = parse_pay_lines(
+        with_header, F.col("line_no") <= F.lit(max(spec.header_lines, 1)), "header", "body", delim
     )
+    return parsed.drop("header")
 
 
 def good_rows(classified: DataFrame, spec: SourceSpec, lineage: bool = False) -> DataFrame:
