@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
 from carousel_analytics.plans.backfill import FEATURES_BY_PIVOT_SQL_TEMPLATE, weighted_features_by_pivot
-from carousel_analytics.plans.features import CAROUSEL_FEATURES_SQL, weighted_features
+from carousel_analytics.plans.features import CAROUSEL_FEATURES_SQL, features_sql, weighted_features
 from carousel_analytics.sources.tables import read_sources
 
 COUNT_MEASURES = ["q_prints_past", "q_taps_past", "q_pays_past"]
@@ -174,3 +174,56 @@ FEATURE_SUMMARY_BY_PIVOT_SQL = _with_features(
     FEATURE_SUMMARY_BY_PIVOT_SQL_TEMPLATE,
     FEATURES_BY_PIVOT_SQL_TEMPLATE.format(start="2025-03-01", end="2025-05-01"),
 )
+
+
+def feature_drift_psi(base: DataFrame, current: DataFrame, cap: int = 10, eps: float = 1e-4) -> DataFrame:
+    """Population stability index of each history count between two pivots' feature rows.
+
+    Both inputs are compact feature rows (with ``weight``).  Each measure is bucketed like
+    ``feature_histograms`` (values of ``cap`` or more share a bucket); with ``b`` and ``c``
+    the bucket shares in the base and current rows (floored at ``eps``),
+    ``psi = sum((c - b) * ln(c / b))``.  Values above about 0.2 are usually read as drift.
+    """
+    h_base = feature_histograms(base, cap).withColumnRenamed("n_rows", "n_base")
+    h_cur = feature_histograms(current, cap).withColumnRenamed("n_rows", "n_current")
+    joined = h_base.join(h_cur, ["measure", "bucket"], "full").na.fill(0, ["n_base", "n_current"])
+    totals = joined.groupBy("measure").agg(
+        F.sum("n_base").alias("t_base"), F.sum("n_current").alias("t_current")
+    )
+    shares = joined.join(totals, "measure").select(
+        "measure",
+        F.greatest(F.col("n_base") / F.col("t_base"), F.lit(eps)).alias("b"),
+        F.greatest(F.col("n_current") / F.col("t_current"), F.lit(eps)).alias("c"),
+        "t_base",
+        "t_current",
+    )
+    return shares.groupBy("measure").agg(
+        F.sum((F.col("c") - F.col("b")) * F.log(F.col("c") / F.col("b"))).alias("psi"),
+        F.first("t_base").cast("long").alias("n_rows_base"),
+        F.first("t_current").cast("long").alias("n_rows_current"),
+    )
+
+
+def run_feature_drift_psi(
+    spark: SparkSession, tables_dir: str, base_pivot: str = "2025-04-01", current_pivot: str = "2025-04-15"
+) -> DataFrame:
+    srcs = read_sources(spark, tables_dir, "prints", "taps", "pays")
+    return feature_drift_psi(weighted_features(*srcs, base_pivot), weighted_features(*srcs, current_pivot))
+
+
+# Drift of the history counts from pivot 2025-04-01 to pivot 2025-04-15.
+FEATURE_DRIFT_PSI_SQL = f"""
+WITH hb AS ({FEATURE_HISTOGRAMS_SQL_TEMPLATE.format(features=CAROUSEL_FEATURES_SQL)}),
+hc AS ({FEATURE_HISTOGRAMS_SQL_TEMPLATE.format(features=features_sql("2025-04-15"))}),
+j AS (
+  SELECT coalesce(hb.measure, hc.measure) AS measure, coalesce(hb.n_rows, 0) AS nb,
+         coalesce(hc.n_rows, 0) AS nc
+  FROM hb FULL JOIN hc ON hb.measure = hc.measure AND hb.bucket = hc.bucket),
+t AS (SELECT measure, sum(nb) AS tb, sum(nc) AS tc FROM j GROUP BY measure),
+s AS (
+  SELECT j.measure, greatest(nb / tb, 0.0001) AS b, greatest(nc / tc, 0.0001) AS c, tb, tc
+  FROM j JOIN t USING (measure))
+SELECT measure, sum((c - b) * ln(c / b)) AS psi, CAST(max(tb) AS BIGINT) AS n_rows_base,
+       CAST(max(tc) AS BIGINT) AS n_rows_current
+FROM s GROUP BY measure
+"""

@@ -69,6 +69,7 @@ def test_feature_sql_rejects_bad_pivot(spark):
         (summaries.run_feature_summary, summaries.FEATURE_SUMMARY_SQL),
         (summaries.run_feature_histograms, summaries.FEATURE_HISTOGRAMS_SQL),
         (summaries.run_feature_summary_by_pivot, summaries.FEATURE_SUMMARY_BY_PIVOT_SQL),
+        (summaries.run_feature_drift_psi, summaries.FEATURE_DRIFT_PSI_SQL),
     ],
 )
 def test_summaries_match_sql(spark, sf01, run, sql):
