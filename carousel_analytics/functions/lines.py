@@ -190,9 +190,12 @@ def parse_pay_lines(
         ),
     )
     h = F.col(header)
+    split = split.select("*", F.coalesce(valid_header(h, cols), F.lit(False)).alias("_header_ok"))
 
     def field(name: str) -> Column:
-        return F.element_at(F.col("_fields"), F.array_position(h, F.lit(name)).cast("int"))
+        # Bound only under a valid header, so the position is never 0 or missing.
+        pos = F.array_position(h, F.lit(name)).cast("int")
+        return F.when(F.col("_header_ok"), F.element_at(F.col("_fields"), pos))
 
     bound = split.select(
         "*",
@@ -210,7 +213,7 @@ def parse_pay_lines(
     verdict = (
         F.when(F.col("_is_header"), F.lit("header"))
         .when(is_blank(F.col("_text")), F.lit("blank"))
-        .when(~F.col("_matched") | h.isNull() | ~valid_header(h, cols), F.lit("bad_field_count"))
+        .when(~F.col("_matched") | ~F.col("_header_ok"), F.lit("bad_field_count"))
         .when(F.col("_user").isNull(), F.lit("bad_type"))
         .when((F.col("_d") != "") & F.col("_pay_date").isNull(), F.lit("bad_date"))
         .when((F.col("_a") != "") & F.col("_total").isNull(), F.lit("bad_amount"))

@@ -92,15 +92,24 @@ def register_environment(spark: SparkSession, env: str, sources: dict[str, DataF
         df.createOrReplaceTempView(f"raw_{env}_{name}")
 
 
+def run_parameterized_sql(
+    spark: SparkSession, text: str, pivot_date: str | dt.date, environment: str, **params
+) -> DataFrame:
+    """Run a stored SQL text with ``:pivot_date``, ``:environment`` and any other named
+    parameters bound at run time.  Values are never pasted into the text; the pivot must be
+    a valid ``YYYY-MM-DD`` date and the environment a plain name."""
+    p = parse_date(pivot_date)
+    if not environment.isidentifier():
+        raise ValueError(f"bad environment name {environment!r}")
+    return spark.sql(text, args={"pivot_date": p, "environment": environment, **params})
+
+
 def run_feature_sql(spark: SparkSession, pivot: str | dt.date, env: str) -> DataFrame:
     """Run the stored feature SQL with the pivot and environment bound as parameters.
 
     The pivot is validated before anything is read; a malformed date raises.
     """
-    p = parse_date(pivot)
-    if not env.isidentifier():
-        raise ValueError(f"bad environment name {env!r}")
-    return spark.sql(feature_sql_text(), args={"pivot_date": p, "environment": env})
+    return run_parameterized_sql(spark, feature_sql_text(), pivot, env)
 
 
 def run_feature_sql_template(

@@ -119,3 +119,8 @@ def count_by_date(df: DataFrame, date_col: str, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(source).alias("source"), "day", "n_rows")
     )
+
+
+def materialize_query(df: DataFrame, dest: str) -> None:
+    """Store a query result as a Parquet table at ``dest``, replacing earlier content."""
+    df.write.mode("overwrite").parquet(dest)
