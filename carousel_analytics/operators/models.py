@@ -214,10 +214,16 @@ def position_bias_loglik_gradient(cells, theta: dict, alpha: dict) -> float:
 
 
 def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """A dense 0-based integer id per distinct value of ``col`` (distributed numbering)."""
-    distinct = df.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(f"{col} {df.schema[col].dataType.simpleString()}, {id_col} int")
+    """A dense 0-based integer id per distinct value of ``col``.
+
+    Values are numbered in sorted order (a distributed range sort, then ``zipWithIndex``),
+    so the numbering does not depend on shuffle order, and the mapping is checkpointed, so
+    every use of it within the job sees the same ids even if tasks are re-run.
+    """
+    ordered = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
+    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
+    mapping = indexed.toDF(f"{col} {df.schema[col].dataType.simpleString()}, {id_col} int")
+    return mapping.checkpoint(eager=True)
 
 
 def offer_affinity(
