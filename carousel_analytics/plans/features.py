@@ -106,6 +106,13 @@ def assemble_features(
     return replicate(rows, "_n")
 
 
+def project_features(df: DataFrame) -> DataFrame:
+    """The nine feature columns, in their documented order and types."""
+    return df.select(
+        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEATURES.fields]
+    )
+
+
 def carousel_features(
     prints: DataFrame,
     taps: DataFrame,
@@ -120,9 +127,9 @@ def carousel_features(
     ``pays`` has ``pay_date, total, user_id, value_prop``.  The output has no key: a print
     matching ``n`` same-day taps gives ``max(n, 1)`` rows and repeated prints repeat.
     """
-    return weighted_features(
-        prints, taps, pays, pivot, label_weeks, history_weeks, expand=True
-    ).select(schemas.FEATURE_COLUMNS)
+    return project_features(
+        weighted_features(prints, taps, pays, pivot, label_weeks, history_weeks, expand=True)
+    )
 
 
 def weighted_features(

@@ -4,6 +4,8 @@ returning what their sinks hold afterwards.  Re-running a job resumes from its c
 
 from __future__ import annotations
 
+import hashlib
+
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +25,20 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFram
     )
 
 
-def _base(spark: SparkSession, job: str, root: str | None) -> str:
-    return root or f"{storage_root(spark)}/{job}"
+def _base(spark: SparkSession, job: str, root: str | None, tables_dir: str) -> str:
+    """The job's folder for sinks and checkpoints.
+
+    A streaming checkpoint belongs to one set of sources, so the default folder is keyed
+    by the input folder: re-running on the same input resumes, another input starts fresh.
+    """
+    if root:
+        return root
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/{job}/{tag}"
 
 
 def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    base = _base(spark, "stream_daily_ctr", root)
+    base = _base(spark, "stream_daily_ctr", root, tables_dir)
     prints = _stream(spark, tables_dir, "prints", schemas.EVENTS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
     dest = f"{base}/daily_ctr"
@@ -40,7 +50,7 @@ def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None
 def run_stream_pay_attribution(
     spark: SparkSession, tables_dir: str, root: str | None = None, lateness: str = "3 days"
 ) -> DataFrame:
-    base = _base(spark, "stream_pay_attribution", root)
+    base = _base(spark, "stream_pay_attribution", root, tables_dir)
     pays = _stream(spark, tables_dir, "pays", schemas.PAYS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
     dest = f"{base}/pairs"
@@ -54,7 +64,7 @@ def run_stream_pay_attribution(
 def run_stream_ingest_events(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
-    base = _base(spark, "stream_ingest", root)
+    base = _base(spark, "stream_ingest", root, tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)
     q = landing.start_landing_ingest(lines, specs, base, env, f"{base}/_checkpoints/{env}")
@@ -65,7 +75,7 @@ def run_stream_ingest_events(
 def run_stream_late_rows(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
-    base = _base(spark, "stream_late_rows", root)
+    base = _base(spark, "stream_late_rows", root, tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)
     dest = f"{base}/late_lines"
