@@ -37,8 +37,23 @@ from carousel_analytics.sources.tables import (
 from carousel_analytics.windows import parse_date
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than cores.
+
+    Parsing landed text is CPU-bound; a small landed table stored as one file would
+    otherwise be parsed in one task.  Large inputs already have at least as many splits as
+    cores and are left as they are, so no extra shuffle of raw text happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[landing.SourceSpec]]:
-    lines = spark.read.schema(schemas.LANDING_LINES).parquet(f"{tables_dir}/landing_lines.parquet")
+    lines = spread_small_input(
+        spark.read.schema(schemas.LANDING_LINES).parquet(f"{tables_dir}/landing_lines.parquet")
+    )
     specs = landing.read_specs(spark.read.parquet(f"{tables_dir}/source_specs.parquet"))
     return lines, specs
 
