@@ -1,4 +1,4 @@
-"""Model jobs against brute-force references computed in the test."""
+"""Model jobs against brute-force results computed in the test."""
 
 import math
 
