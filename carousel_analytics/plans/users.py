@@ -3,6 +3,8 @@ and user-days that look automated."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,9 +103,11 @@ def suspect_bot_users(prints: DataFrame, threshold: float = 0.05) -> DataFrame:
     rows = prints.where(keys_present(["user_id", "day"]))
     per_user = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_prints"))
     per_day = per_user.groupBy("day").agg(F.sum("n_prints").cast("long").alias("day_prints"))
+    # Compare in integers (n / day_prints > num / den) so boundary cases are exact.
+    share = Fraction(threshold).limit_denominator(1_000_000)
     return (
         per_user.join(per_day, "day")
-        .where(F.col("n_prints") > F.lit(threshold) * F.col("day_prints"))
+        .where(F.col("n_prints") * F.lit(share.denominator) > F.col("day_prints") * F.lit(share.numerator))
         .select(
             "user_id",
             "day",
