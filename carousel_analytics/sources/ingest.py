@@ -80,6 +80,18 @@ def committed_files(spark: SparkSession, root: str, env: str) -> DataFrame:
     return _read_or_empty(spark, manifest_path(root, env), MANIFEST)
 
 
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+def _partition_filter(col: str, values: list) -> F.Column:
+    """A static filter on a partition column for the given values (NULL included)."""
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
 def _merge_partitions(
     spark: SparkSession,
     dest: str,
@@ -93,15 +105,21 @@ def _merge_partitions(
 
     ``new_lines`` holds the ``file_name, line_no`` of every line being loaded (good or
     not), so a line loaded twice, by a replayed batch or a restarted run, replaces its
-    earlier copy instead of adding to it.  The merged rows are checkpointed before the
-    write, so the rewrite never reads the partitions it is replacing.
+    earlier copy instead of adding to it.  The new rows are checkpointed first; their
+    distinct partition values (dates, bounded by the calendar) become a static partition
+    filter, so only the touched partitions of the stored table are read.  The merged rows
+    are checkpointed before the write, so the rewrite never reads the partitions it is
+    replacing.
     """
-    existing = _read_or_empty(spark, dest, schema)
-    touched = new_rows.select(F.col(part_col).alias("_part")).distinct()
-    kept = existing.join(
-        touched, existing[part_col].eqNullSafe(touched["_part"]), "left_semi"
-    ).join(new_lines, ["file_name", "line_no"], "left_anti")
-    merged = kept.unionByName(new_rows.select(schema.fieldNames())).checkpoint(eager=True)
+    fresh = new_rows.select(schema.fieldNames()).checkpoint(eager=True)
+    touched = [r[0] for r in fresh.select(part_col).distinct().collect()]
+    if not touched:
+        return
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError(f"{len(touched)} partitions touched by one merge; split the load")
+    existing = _read_or_empty(spark, dest, schema).where(_partition_filter(part_col, touched))
+    kept = existing.join(new_lines, ["file_name", "line_no"], "left_anti")
+    merged = kept.unionByName(fresh).checkpoint(eager=True)
     write_day_partitioned(merged, dest, part_col, dynamic=True)
 
 
