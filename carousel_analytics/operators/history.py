@@ -83,10 +83,12 @@ def pay_history(pays: DataFrame, taps: DataFrame, w: FeatureWindows) -> DataFram
         pays.select(*OFFER_KEYS, F.col("pay_date").alias("day"), "total"), "day", w
     )
     taps_hist = taps_per_day(filter_history(flatten_event_data(taps), "day", w))
-    return _pay_totals(daily_pay_pairs(pays_hist, taps_hist), OFFER_KEYS)
+    return pay_totals(daily_pay_pairs(pays_hist, taps_hist), OFFER_KEYS)
 
 
-def _pay_totals(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def pay_totals(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum daily pair counts and amounts per key: ``q_pays_past`` and ``sum_pays_past``
+    (0 when every total of the key is NULL)."""
     return pairs.groupBy(*keys).agg(
         F.sum("q_pays").alias("q_pays_past"),
         F.coalesce(F.sum("sum_pays"), F.lit(0))

@@ -32,13 +32,14 @@ from carousel_analytics.functions.columns import flatten_event_data, zero_fill
 from carousel_analytics.operators.history import (
     OFFER_KEYS,
     SLOT_KEYS,
-    _pay_totals,
+    pay_totals,
     daily_pay_pairs,
     keys_present,
     taps_per_day,
 )
 from carousel_analytics.operators.joins import LABEL_KEYS, label_week_counts, replicate
 from carousel_analytics.operators.windows import filter_history
+from carousel_analytics.sources.tables import read_sources
 from carousel_analytics.windows import FeatureWindows
 
 MEASURES = ["q_prints_past", "q_taps_past", "q_pays_past", "sum_pays_past"]
@@ -69,7 +70,7 @@ def offer_pay_history(pays: DataFrame, taps: DataFrame, w: FeatureWindows) -> Da
         pays.select(*OFFER_KEYS, F.col("pay_date").alias("day"), "total"), "day", w
     )
     taps_hist = taps_per_day(filter_history(flatten_event_data(taps), "day", w))
-    return _pay_totals(daily_pay_pairs(pays_hist, taps_hist), OFFER_KEYS)
+    return pay_totals(daily_pay_pairs(pays_hist, taps_hist), OFFER_KEYS)
 
 
 def assemble_features(
@@ -153,8 +154,6 @@ def run_carousel_features(
     spark, tables_dir: str, pivot: str | dt.date = "2025-04-01"
 ) -> DataFrame:
     """Feature rows for ``pivot`` from ``{tables_dir}/{prints,taps,pays}.parquet``."""
-    from carousel_analytics.sources.tables import read_sources
-
     prints, taps, pays = read_sources(spark, tables_dir, "prints", "taps", "pays")
     return carousel_features(prints, taps, pays, pivot)
 
@@ -167,8 +166,6 @@ def run_carousel_features_custom_windows(
     history_weeks: int = 6,
 ) -> DataFrame:
     """Feature rows with a wider label window and a longer history."""
-    from carousel_analytics.sources.tables import read_sources
-
     prints, taps, pays = read_sources(spark, tables_dir, "prints", "taps", "pays")
     return carousel_features(prints, taps, pays, pivot, label_weeks, history_weeks)
 
