@@ -227,7 +227,7 @@ def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
 
 
 def offer_affinity(
-    taps: DataFrame, prints: DataFrame, rank: int = 8, top_k: int = 3, seed: int = 7
+    taps: DataFrame, prints: DataFrame, rank: int = 8, top_k: int = 3, seed: int = 7, alpha: float = 1.0
 ) -> DataFrame:
     """Per user, the ``top_k`` offers they were shown but never tapped, ranked by an
     implicit-feedback ALS model of tap counts: ``user_id, rank, value_prop, score``."""
@@ -240,7 +240,7 @@ def offer_affinity(
     offers = _dense_ids(counts, "value_prop", "o")
     ratings = counts.join(users, "user_id").join(offers, "value_prop")
     model = ALS(
-        rank=rank, implicitPrefs=True, userCol="u", itemCol="o", ratingCol="taps",
+        rank=rank, implicitPrefs=True, alpha=alpha, userCol="u", itemCol="o", ratingCol="taps",
         seed=seed, coldStartStrategy="drop", nonnegative=True,
     ).fit(ratings)
     shown = flatten_event_data(prints).where(keys_present(keys)).select(*keys).distinct()

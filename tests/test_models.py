@@ -125,3 +125,40 @@ def test_user_segments_cover_every_user_once(spark, odd_dir):
     )
     assert set(ids) == users
     assert {r.segment for r in rows} <= set(range(5))
+
+
+def test_offer_affinity_beats_chance_on_held_out_taps(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from carousel_analytics.sources.tables import read_sources
+
+    taps, prints = read_sources(spark, sf01, "taps", "prints")
+    pair = F.xxhash64(F.col("user_id"), F.col("event_data.value_prop"))
+    held = F.pmod(pair, F.lit(5)) == 0
+    train = taps.where(~held | F.col("user_id").isNull() | F.col("event_data.value_prop").isNull())
+    test_pairs = {
+        (r.user_id, r.value_prop)
+        for r in taps.where(held).select("user_id", F.col("event_data.value_prop").alias("value_prop")).collect()
+    }
+    trained = {
+        (r.user_id, r.value_prop)
+        for r in train.select("user_id", F.col("event_data.value_prop").alias("value_prop")).distinct().collect()
+    }
+    test_pairs -= trained
+    recs = models.offer_affinity(train, prints).collect()
+    top = {(r.user_id, r.value_prop) for r in recs}
+    users = {u for u, _ in test_pairs}
+    candidates = {}
+    shown = prints.select("user_id", F.col("event_data.value_prop").alias("value_prop")).distinct().collect()
+    for r in shown:
+        if r.user_id in users and (r.user_id, r.value_prop) not in trained:
+            candidates.setdefault(r.user_id, set()).add(r.value_prop)
+    ranked_users = {u for u, _ in top}
+    hits, expected = 0, 0.0
+    for u, vp in test_pairs:
+        if u in ranked_users and vp in candidates.get(u, ()):
+            hits += (u, vp) in top
+            expected += min(3, len(candidates[u])) / len(candidates[u])
+    # Chance hits are a sum of Bernoulli draws; demand three standard deviations above it.
+    assert expected > 20
+    assert hits > expected + 3 * math.sqrt(expected), (hits, expected)
