@@ -4,7 +4,6 @@ position-bias fit, offer affinities and user segments."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
 from carousel_analytics.operators import models

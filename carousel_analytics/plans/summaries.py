@@ -7,7 +7,6 @@ label fan-out is counted arithmetically instead of being materialised and re-agg
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -13,7 +13,7 @@ from carousel_analytics.plans.features import carousel_features
 from carousel_analytics.sources import files, landing
 from carousel_analytics.sources.ingest import ingest_sources, read_loaded, read_quarantine
 from carousel_analytics.sources.tables import raw_table_path
-from tests.test_golden import EXPECTED, PAYS, PRINTS, TAPS, _sort, expected_rows
+from tests.test_golden import PAYS, PRINTS, TAPS, _sort, expected_rows
 
 SPECS = [
     landing.SourceSpec("pays", "csv", "pay_date", 1, ",", "pays"),
