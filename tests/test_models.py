@@ -162,3 +162,24 @@ def test_offer_affinity_beats_chance_on_held_out_taps(spark, sf01):
     # Chance hits are a sum of Bernoulli draws; demand three standard deviations above it.
     assert expected > 20
     assert hits > expected + 3 * math.sqrt(expected), (hits, expected)
+
+
+def test_user_segments_are_compact_groups(spark, odd_dir):
+    """Each user's activity profile is closer to its own segment's mean than to the others'
+    on average (k-means assigns every point to its nearest centre)."""
+    rows = model_jobs.run_user_segments(spark, odd_dir).collect()
+    feats = np.array(
+        [
+            [math.log1p(r.n_prints), math.log1p(r.n_taps), math.log1p(r.n_pays), math.log1p(r.n_offers),
+             math.copysign(math.log1p(abs(r.pay_total)), r.pay_total), (r.n_taps / r.n_prints) if r.n_prints else 0.0]
+            for r in rows
+        ]
+    )
+    std = feats.std(axis=0)
+    std[std == 0] = 1.0
+    z = (feats - feats.mean(axis=0)) / std
+    seg = np.array([r.segment for r in rows])
+    centres = {s: z[seg == s].mean(axis=0) for s in set(seg)}
+    own = np.mean([np.linalg.norm(z[i] - centres[seg[i]]) for i in range(len(z))])
+    other = np.mean([min(np.linalg.norm(z[i] - c) for s, c in centres.items() if s != seg[i]) for i in range(len(z))])
+    assert own < other
