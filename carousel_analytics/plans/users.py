@@ -70,7 +70,7 @@ def hot_user_profile(sources: dict[str, DataFrame], k: int = 5) -> DataFrame:
     """
     out = None
     for name, df in sources.items():
-        total = df.agg(F.count(F.lit(1)).alias("source_rows"))
+        total = df.agg(F.count(F.lit(1))).scalar()
         per_user = (
             df.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
@@ -84,14 +84,12 @@ def hot_user_profile(sources: dict[str, DataFrame], k: int = 5) -> DataFrame:
                     Window.partitionBy(F.lit(name)).orderBy(F.col("n_rows").desc(), F.col("user_id").asc())
                 ),
             )
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
             .select(
                 F.lit(name).alias("source"),
                 "rank",
                 "user_id",
                 "n_rows",
-                (F.col("n_rows") / F.col("source_rows")).alias("share"),
+                (F.col("n_rows") / total).alias("share"),
             )
         )
         out = ranked if out is None else out.unionByName(ranked)

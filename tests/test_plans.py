@@ -39,3 +39,23 @@ def test_backfill_plan_has_no_range_join(spark, sf001):
     srcs = read_sources(spark, sf001, "prints", "taps", "pays")
     plan = _plan(backfill_features(*srcs, "2025-04-14", "2025-04-20"))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def _report_jobs():
+    from carousel_analytics.plans import activity, approximate, feature_steps, payments, quality, summaries, users
+
+    jobs = []
+    for module in (activity, approximate, feature_steps, payments, quality, summaries, users):
+        for name in dir(module):
+            if name.startswith("run_") and name not in ("run_approx_heavy_hitter_users",):
+                jobs.append((f"{module.__name__.rsplit('.', 1)[-1]}.{name}", getattr(module, name)))
+    return jobs
+
+
+def test_report_plans_have_no_cartesian_or_row_python(spark, sf001):
+    for label, run in _report_jobs():
+        plan = _plan(run(spark, sf001))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert banned not in plan, (label, banned)
+        if "value_prop_variants" not in label:
+            assert "ArrowEvalPython" not in plan, label
