@@ -71,6 +71,7 @@ def run_daily_feature_run(
     env: str = "dev",
     root: str | None = None,
 ) -> DataFrame:
+    """Readiness check, then the pivot's features stored in the environment's product table."""
     names = ("prints", "taps", "pays")
     sources = dict(zip(names, read_sources(spark, tables_dir, *names)))
     dest = product_table_path(
@@ -115,6 +116,7 @@ def run_feature_sql(spark: SparkSession, pivot: str | dt.date, env: str) -> Data
 def run_feature_sql_template(
     spark: SparkSession, tables_dir: str, pivot: str = "2025-04-01", env: str = "dev"
 ) -> DataFrame:
+    """The feature rows from the stored SQL text with bound parameters."""
     parse_date(pivot)
     names = ("prints", "taps", "pays")
     register_environment(spark, env, dict(zip(names, read_sources(spark, tables_dir, *names))))

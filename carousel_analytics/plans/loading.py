@@ -82,27 +82,33 @@ def run_validate_landing_lines(
 
 
 def run_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines, good, header, blank and bad lines."""
     return landing.quarantine_summary(*read_landing(spark, tables_dir))
 
 
 def run_landing_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: arrival, line count and the event dates it carries."""
     return landing.landing_file_manifest(*read_landing(spark, tables_dir))
 
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and landing day: good lines older than the day before landing."""
     return landing.late_arrivals(*read_landing(spark, tables_dir))
 
 
 def run_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and landing day: extra fields, missing records, reordered headers."""
     return landing.schema_drift_report(*read_landing(spark, tables_dir))
 
 
 def run_read_pays_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the good lines of the landed pays CSV files."""
     lines, specs = read_landing(spark, tables_dir)
     return landing.read_csv_lines(lines, _spec(specs, "pays"))
 
 
 def run_read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the good lines of the landed prints and taps JSON lines."""
     return landing.read_event_lines(*read_landing(spark, tables_dir))
 
 

@@ -19,6 +19,7 @@ def _compact(spark: SparkSession, tables_dir: str, pivot: str) -> DataFrame:
 def run_tap_model_coefficients(
     spark: SparkSession, tables_dir: str, train_pivot: str = "2025-04-01"
 ) -> DataFrame:
+    """Unpenalised logistic regression of the tap label on the history measures."""
     coefs = models.fit_tap_model(_compact(spark, tables_dir, train_pivot))
     return models.coefficient_table(spark, coefs)
 
@@ -26,6 +27,7 @@ def run_tap_model_coefficients(
 def run_tap_model_scores(
     spark: SparkSession, tables_dir: str, train_pivot: str = "2025-04-01", score_pivot: str = "2025-04-15"
 ) -> DataFrame:
+    """A later pivot's feature rows scored by the model of an earlier pivot."""
     coefs = models.fit_tap_model(_compact(spark, tables_dir, train_pivot))
     scored = _compact(spark, tables_dir, score_pivot)
     return replicate(scored, "weight").select(
@@ -36,18 +38,22 @@ def run_tap_model_scores(
 def run_tap_model_evaluation(
     spark: SparkSession, tables_dir: str, train_pivot: str = "2025-04-01", score_pivot: str = "2025-04-15"
 ) -> DataFrame:
+    """ROC AUC, log loss and base rate of the tap model on a later pivot."""
     coefs = models.fit_tap_model(_compact(spark, tables_dir, train_pivot))
     scored = _compact(spark, tables_dir, score_pivot).withColumn("p_tap", models.tap_probability(coefs))
     return models.evaluate_scores(scored, weight="weight")
 
 
 def run_position_bias_em(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot examination and offer attractiveness of a position-based tap model."""
     return models.position_bias(*read_sources(spark, tables_dir, "prints", "taps"))
 
 
 def run_offer_affinity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top untapped offers per user from an implicit ALS model of tap counts."""
     return models.offer_affinity(*read_sources(spark, tables_dir, "taps", "prints"))
 
 
 def run_user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segments of users by k-means on their activity."""
     return models.user_segments(*read_sources(spark, tables_dir, "prints", "taps", "pays"))

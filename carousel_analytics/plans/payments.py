@@ -83,14 +83,17 @@ def pay_amount_quantiles(
 
 
 def run_refund_rate_by_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer: pays, refunds, refunded amount and refund share."""
     return refund_rate_by_offer(*read_sources(spark, tables_dir, "pays"))
 
 
 def run_revenue_by_offer_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pay day and offer: gross, refunded and net amounts."""
     return revenue_by_offer_day(*read_sources(spark, tables_dir, "pays"))
 
 
 def run_pay_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of pay amounts per offer."""
     return pay_amount_quantiles(*read_sources(spark, tables_dir, "pays"))
 
 

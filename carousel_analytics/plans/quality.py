@@ -172,26 +172,31 @@ def _sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def run_null_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and date: rows lacking user, offer or slot."""
     return null_key_profile(_sources(spark, tables_dir))
 
 
 def run_duplicate_row_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and date: rows, distinct rows and repeats."""
     return duplicate_row_profile(_sources(spark, tables_dir))
 
 
 def run_date_range_profile(
     spark: SparkSession, tables_dir: str, first: str = "2025-02-01", last: str = "2025-05-02"
 ) -> DataFrame:
+    """Per source: rows dated before or after the expected period or without a date."""
     return date_range_profile(_sources(spark, tables_dir), first, last)
 
 
 def run_value_prop_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer names stored in several spellings (case, white space, Unicode form)."""
     return value_prop_variants(_sources(spark, tables_dir))
 
 
 def run_source_readiness(
     spark: SparkSession, tables_dir: str, pivot: str = "2025-04-22"
 ) -> DataFrame:
+    """Rows per needed source day of a pivot, and whether the day is missing."""
     return source_readiness(spark, _sources(spark, tables_dir), pivot)
 
 

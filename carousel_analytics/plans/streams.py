@@ -38,6 +38,7 @@ def _base(spark: SparkSession, job: str, root: str | None, tables_dir: str) -> s
 
 
 def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running prints, taps and tap rate per day, offer and slot from streams."""
     base = _base(spark, "stream_daily_ctr", root, tables_dir)
     prints = _stream(spark, tables_dir, "prints", schemas.EVENTS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
@@ -50,6 +51,7 @@ def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None
 def run_stream_pay_attribution(
     spark: SparkSession, tables_dir: str, root: str | None = None, lateness: str = "3 days"
 ) -> DataFrame:
+    """Pay and same-day tap pairs joined as both streams arrive."""
     base = _base(spark, "stream_pay_attribution", root, tables_dir)
     pays = _stream(spark, tables_dir, "pays", schemas.PAYS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
@@ -64,6 +66,7 @@ def run_stream_pay_attribution(
 def run_stream_ingest_events(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
+    """Landed lines loaded continuously into the source tables."""
     base = _base(spark, "stream_ingest", root, tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)
@@ -75,6 +78,7 @@ def run_stream_ingest_events(
 def run_stream_late_rows(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
+    """Landed lines arriving after their day closed (two-day allowance)."""
     base = _base(spark, "stream_late_rows", root, tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)

@@ -108,22 +108,26 @@ def _compact(spark: SparkSession, tables_dir: str, pivot: str) -> DataFrame:
 
 
 def run_feature_summary(spark: SparkSession, tables_dir: str, pivot: str = "2025-04-01") -> DataFrame:
+    """Per offer and slot: rows, users, tap rate and mean history of one pivot's features."""
     return feature_summary(_compact(spark, tables_dir, pivot))
 
 
 def run_feature_histograms(spark: SparkSession, tables_dir: str, pivot: str = "2025-04-01") -> DataFrame:
+    """Rows per history measure and value (capped top bucket) of one pivot's features."""
     return feature_histograms(_compact(spark, tables_dir, pivot))
 
 
 def run_sample_features(
     spark: SparkSession, tables_dir: str, pivot: str = "2025-04-01", fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
+    """Reproducible 1% hash sample of one pivot's feature rows."""
     return sample_features(_compact(spark, tables_dir, pivot), fraction, seed)
 
 
 def run_feature_summary_by_pivot(
     spark: SparkSession, tables_dir: str, start: str = "2025-03-01", end: str = "2025-05-01"
 ) -> DataFrame:
+    """Per pivot and offer: rows, tap rate and mean history counts."""
     compact = weighted_features_by_pivot(
         *read_sources(spark, tables_dir, "prints", "taps", "pays"), start, end
     )
@@ -206,6 +210,7 @@ def feature_drift_psi(base: DataFrame, current: DataFrame, cap: int = 10, eps: f
 def run_feature_drift_psi(
     spark: SparkSession, tables_dir: str, base_pivot: str = "2025-04-01", current_pivot: str = "2025-04-15"
 ) -> DataFrame:
+    """Population stability index of the history counts between two pivots."""
     srcs = read_sources(spark, tables_dir, "prints", "taps", "pays")
     return feature_drift_psi(weighted_features(*srcs, base_pivot), weighted_features(*srcs, current_pivot))
 

@@ -117,19 +117,23 @@ def suspect_bot_users(prints: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 
 def run_days_to_first_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and offer: first print day, first tap on or after it, days between."""
     return days_to_first_tap(*read_sources(spark, tables_dir, "prints", "taps"))
 
 
 def run_user_top_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three most-tapped offers."""
     return user_top_offers(*read_sources(spark, tables_dir, "taps"))
 
 
 def run_hot_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, the five users with most rows and their share."""
     names = ("prints", "taps", "pays")
     return hot_user_profile(dict(zip(names, read_sources(spark, tables_dir, *names))))
 
 
 def run_suspect_bot_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-days whose prints exceed 5% of the day's prints."""
     return suspect_bot_users(*read_sources(spark, tables_dir, "prints"))
 
 
