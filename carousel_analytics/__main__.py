@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables and store its result as Parquet.
 
-    spark-submit --py-files carousel_analytics.zip -m carousel_analytics \\
+    spark-submit --py-files carousel_analytics.zip carousel_analytics/__main__.py \\
         carousel_features /data/carousel /data/out/features --param pivot=2025-04-01
 
 or ``python -m carousel_analytics ...`` with a local Spark.  ``--param name=value``
