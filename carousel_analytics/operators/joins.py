@@ -21,11 +21,28 @@ from carousel_analytics.windows import FeatureWindows
 LABEL_KEYS = ["user_id", "value_prop", "position", "day"]
 
 
-def replicate(df: DataFrame, copies: str) -> DataFrame:
-    """Each row repeated ``copies`` times (a positive count column), which is dropped."""
-    return df.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies).cast("long")))
-    ).drop("_copy", copies)
+# Largest number of copies expanded from one array; a row with more copies is expanded in
+# several chunks so no single value holds an array proportional to a hot key's size.
+COPY_CHUNK = 1 << 20
+
+
+def replicate(df: DataFrame, copies: str, index_col: str | None = None) -> DataFrame:
+    """Each row repeated ``copies`` times (a positive count column, then dropped).
+
+    The copies are produced chunk by chunk (at most ``COPY_CHUNK`` per generated array), so
+    memory per row stays bounded however large the count.  ``index_col`` keeps the copy
+    number (1 .. count).
+    """
+    n = F.col(copies).cast("long")
+    chunk = F.lit(COPY_CHUNK).cast("long")
+    chunked = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
+    )
+    size = F.least(chunk, n - F.col("_chunk") * chunk)
+    out = chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    if index_col:
+        out = out.withColumn(index_col, F.col("_chunk") * chunk + F.col("_copy"))
+    return out.drop("_chunk", "_copy", copies)
 
 
 def label_week_counts(prints: DataFrame, taps: DataFrame, w: FeatureWindows) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
+from carousel_analytics.operators.joins import replicate
 from carousel_analytics.plans.backfill import FEATURES_BY_PIVOT_SQL_TEMPLATE, weighted_features_by_pivot
 from carousel_analytics.plans.features import CAROUSEL_FEATURES_SQL, features_sql, weighted_features
 from carousel_analytics.sources.tables import read_sources
@@ -94,9 +95,7 @@ def sample_features(compact: DataFrame, fraction: float = 0.01, seed: int = 17)
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
     scale = 1 << 30
-    rows = compact.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("weight").cast("long")))
-    )
+    rows = replicate(compact, "weight", index_col="_copy")
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in schemas.FEATURE_COLUMNS], F.col("_copy"))
     return rows.where(F.pmod(h, F.lit(scale)) < F.lit(int(fraction * scale))).select(
         schemas.FEATURE_COLUMNS

@@ -147,3 +147,13 @@ def test_empty_prints_give_no_rows(spark):
     df = carousel_features(empty, events(spark, TAPS), pays(spark), "2020-12-01")
     assert df.count() == 0
     assert _types(df.schema) == _types(schemas.FEATURES)
+
+
+def test_replicate_chunks_large_counts(spark, monkeypatch):
+    from carousel_analytics.operators import joins
+
+    monkeypatch.setattr(joins, "COPY_CHUNK", 3)
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3)], "k string, n long")
+    out = joins.replicate(df, "n", index_col="i").collect()
+    got = sorted((r.k, r.i) for r in out)
+    assert got == [("a", 1)] + [("b", i) for i in range(1, 8)] + [("c", i) for i in range(1, 4)]
