@@ -29,3 +29,11 @@ def test_loading_matches_sql(spark, sf01, tmp_path, name):
     run, sql = CASES[name]
     kwargs = {"root": str(tmp_path)} if "root" in run.__code__.co_varnames else {}
     assert_same_rows(run(spark, sf01, **kwargs), duck(sf01), sql)
+
+
+@pytest.mark.parametrize(
+    "name", ["validate_landing_lines", "read_pays_csv", "read_event_lines", "quarantine_summary"]
+)
+def test_loading_matches_sql_on_odd_tables(spark, odd_dir, name):
+    run, sql = CASES[name]
+    assert_same_rows(run(spark, odd_dir), duck(odd_dir), sql)
