@@ -59,3 +59,13 @@ def test_report_plans_have_no_cartesian_or_row_python(spark, sf001):
             assert banned not in plan, (label, banned)
         if "value_prop_variants" not in label:
             assert "ArrowEvalPython" not in plan, label
+
+
+def test_sql_text_plan_pushes_the_bound_pivot_to_the_scan(spark, sf001):
+    from carousel_analytics.plans import daily
+
+    plan = _plan(daily.run_feature_sql_template(spark, sf001))
+    assert "GreaterThanOrEqual(day,2025-03-25)" in plan and "LessThan(day,2025-04-01)" in plan
+    assert "GreaterThanOrEqual(pay_date,2025-03-04)" in plan
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert banned not in plan
