@@ -187,6 +187,10 @@ def _by_kind(kind: str) -> Column:
     return F.array_sort(both)
 
 
+def _named(kind: str) -> Column:
+    return F.transform(_by_kind(kind), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest and all spans of the personal data in every document."""
     found = find(table(spark, tables_dir, "documents"))
@@ -206,11 +210,7 @@ def mask(docs: DataFrame) -> DataFrame:
     null texts and rows without an id stay as they are.
     """
     found = find(docs)
-    every = F.array_sort(
-        F.concat(
-            *[F.transform(_by_kind(k), lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in KINDS]
-        )
-    )
+    every = F.array_sort(F.concat(*[_named(k) for k in KINDS]))
     marks = found.select("doc_id", every.alias("marks")).filter((F.size("marks") > 0) & F.col("doc_id").isNotNull())
     marks = marks.withColumnRenamed("doc_id", "marked_id").dropDuplicates(["marked_id"])
     body = F.col("row.text")
