@@ -3,11 +3,10 @@
 Texts are first split into pre-tokens, which the merges never cross.  Few of them are different,
 so the distinct ones are shuffled together and encoded once for the whole corpus.
 
-The pre-tokens are exploded by chunk: a chunk holds some thousand documents, and each of its
-distinct words moves as one row instead of one for each place.  The words' ids are joined back
-to the chunk's rows, and each chunk with its own documents comes together in one task, where the
-ids are put in the words' places.  A frequent word is one row of each chunk, so no key grows
-with the number of its uses.
+Their ids are written into files by the hash of the word.  The texts themselves are never
+shuffled: each task splits its own documents once more, looks up the distinct words of some of
+them in the mapped files, and puts the ids in the words' places.  A frequent word is sent once by
+each task, so no key grows with the number of its uses.
 
 Decoding looks up the bytes of each id and joins them.
 """
@@ -16,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
+import zlib
 from functools import lru_cache
 from itertools import chain
 
@@ -24,13 +25,17 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carousel_analytics.llm.storage import stored, table
+from carousel_analytics.llm.mapped_files import map_arrays, new_folder, write_arrays
+from carousel_analytics.llm.storage import table
 
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 4_000_000  # of text that come together in one task, about
+FILE_BYTES = 16_000_000  # of text for each file of words, about
+SLICE_CHARS = 4_000_000  # whose words a task looks up together
+SEEN_WORDS = 500_000  # that a task remembers having sent
 
 # \s means the Unicode property here as it does in the tokenizer.
 _split = regex.compile(PRE_TOKEN.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}")).findall
@@ -57,27 +62,93 @@ def _token_bytes(path: str) -> list[bytes]:
     return tokens
 
 
-def _chunk_words(batches):
-    """The distinct pre-tokens of each batch of a chunk's documents."""
+def split_words(text: str) -> list[str]:
+    """The pre-tokens of a text, in order."""
+    return _split(text)
+
+
+def word_encoder(ranks_path: str):
+    """A function from one pre-token to its ids."""
+    return _encoder(ranks_path).encode_ordinary
+
+
+def _pieces(batches):
+    """Lists of texts with a bounded number of characters; a longer text stands alone."""
     for batch in batches:
-        seen: dict[int, set[str]] = {}
-        for chunk, text in zip(batch.column("chunk").to_pylist(), batch.column("text")):
-            seen.setdefault(chunk, set()).update(_split(text.as_py()))
-        chunks = np.repeat(np.fromiter(seen, np.int64, len(seen)), [len(w) for w in seen.values()])
-        words = pa.array(chain.from_iterable(seen.values()), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(chunks), words], ["chunk", "word"])
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size > SLICE_CHARS:
+                yield batch, ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield batch, ids, texts
 
 
-def encode_words(words: DataFrame, ranks_path: str) -> DataFrame:
-    """(word, ids) with the ids of each word as little-endian 32-bit numbers."""
+def _distinct_words(batches):
+    seen: set[str] = set()
+    for _, _, texts in _pieces(batches):
+        new = set().union(*map(_split, texts)) - seen
+        yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.string())], ["word"])
+        seen = new if len(seen) > SEEN_WORDS else seen | new
 
-    def encode(batches):
-        encoder = _encoder(ranks_path)
-        for batch in batches:
-            ids = [np.array(encoder.encode_ordinary(w), "<u4").tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
 
-    return words.mapInArrow(encode, "word string, ids binary")
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+
+
+def word_table(docs: DataFrame, ranks_path: str) -> list[str]:
+    """Files with the ids of each distinct pre-token of the texts, by the hash of the word.
+
+    The words are dealt to the files by a second hash.  Each is encoded once.
+    """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "word-ids")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_files = max(1, size // FILE_BYTES)
+    words = docs.select("doc_id", "text").mapInArrow(_distinct_words, "word string")
+    words = words.repartition(n_files, F.crc32(F.col("word").cast("binary")) % n_files)
+
+    def write(batches):
+        encode_word, parts = word_encoder(ranks_path), {}
+        for batch in batches:
+            found = batch.column("word").to_pylist()
+            for number, word in zip((zlib.crc32(w.encode()) % n_files for w in found), found):
+                parts.setdefault(number, set()).add(word)
+        for number, distinct in parts.items():
+            distinct = list(distinct)
+            hashes = _hashes(distinct)
+            order = np.argsort(hashes)
+            ids = [encode_word(distinct[k]) for k in order]
+            ends = np.cumsum([0, *map(len, ids)])
+            uri = f"{folder}/words-{number}-{uuid.uuid4().hex}"
+            write_arrays(uri, {"hash": hashes[order], "end": ends, "ids": np.fromiter(chain.from_iterable(ids), "<u4", ends[-1])})
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([uri])], ["number", "uri"])
+
+    written = {r.number: r.uri for r in words.mapInArrow(write, "number long, uri string").collect()}
+    return [written.get(k, "") for k in range(n_files)]
+
+
+@lru_cache(maxsize=4096)
+def _word_file(uri: str) -> dict[str, np.ndarray]:
+    return map_arrays(uri)
+
+
+def _look_up(words: list[str], files: list[str]) -> dict[str, bytes]:
+    """The ids of each word, as bytes."""
+    numbers = np.fromiter((zlib.crc32(w.encode()) % len(files) for w in words), np.int64, len(words))
+    hashes, found = _hashes(words), {}
+    for number in np.unique(numbers):
+        known, own = _word_file(files[number]), np.flatnonzero(numbers == number)
+        own = own[np.argsort(hashes[own])]
+        at = np.searchsorted(known["hash"], hashes[own])
+        begins, ends = known["end"][at] * 4, known["end"][at + 1] * 4
+        data = known["ids"].view(np.uint8).data
+        for k, begin, end in zip(own.tolist(), begins.tolist(), ends.tolist()):
+            found[words[k]] = bytes(data[begin:end])
+    return found
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -86,23 +157,19 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has no ids.  Every row of the input gives one row, repeated or null ids
     included.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_chunks = max(1, size // CHUNK_BYTES)
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
-
-    words = texts.select("chunk", "text").mapInArrow(_chunk_words, "chunk long, word string").distinct()
-    words = stored(words, "chunk-words")
-    coded = encode_words(words.select("word").distinct(), ranks_path)
-    coded = words.join(coded, "word")
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    files = word_table(texts, ranks_path)
 
-    def place(texts_: pd.DataFrame, coded_: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(coded_["word"], coded_["ids"]))
-        found = [b"".join(map(ids.__getitem__, _split(t))) for t in texts_["text"]]
-        return pd.DataFrame({"doc_id": texts_["doc_id"], "ids": found})
+    def place(batches):
+        for batch, doc_ids, part in _pieces(batches):
+            split = [_split(t) for t in part]
+            ids = _look_up(list(set().union(*split)), files)
+            found = [b"".join(map(ids.__getitem__, words)) for words in split]
+            keys = pa.array([d.as_py() for d in doc_ids], batch.schema.field("doc_id").type)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInPandas(place, f"doc_id {key}, ids binary")
+    return texts.mapInArrow(place, f"doc_id {key}, ids binary")
 
 
 def decoded(ids: bytes, ranks_path: str) -> bytes:
@@ -125,14 +192,15 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode_and_verify(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of each document."""
+def encode_and_verify(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of each document, and its ids on demand."""
     both = decode(encode(docs, ranks_path), ranks_path)
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []),
     )
 
 
