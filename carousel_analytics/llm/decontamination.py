@@ -29,9 +29,9 @@ Q = 8
 EDITS = 0.1  # of a passage's characters
 MIN_CHARS = 50  # letters and digits of a passage; the bound is void for shorter ones
 PART_CHARS = 2_000_000  # of the benchmark in one pass
-SLOTS = 1 << 22  # of the table that passes over most q-grams
+SHIFT = np.uint32(10)  # leaves the bits of a hash that the table of known q-grams has slots for
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.uint32(0x9E3779B1)
 
 
 @lru_cache(maxsize=1)
@@ -57,12 +57,12 @@ def letters(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def grams(codes: np.ndarray) -> np.ndarray:
     """A hash of the q-gram that starts at each place."""
-    h = codes.astype(np.uint64)
-    width, factor = 1, 0x100000001B3
+    h = codes.astype(np.uint32)
+    width, factor = 1, 0x01000193
     while width < Q:
-        h = h[:-width] * np.uint64(factor) + h[width:]
-        width, factor = width * 2, factor * factor % (1 << 64)
-    return (h * _ODD) >> np.uint64(20)
+        h = h[:-width] * np.uint32(factor) + h[width:]
+        width, factor = width * 2, factor * factor % (1 << 32)
+    return h * _ODD
 
 
 @dataclass
@@ -98,8 +98,8 @@ def index(passages: list[tuple[int, str]]) -> Part | None:
     place = np.concatenate([np.arange(len(h)) for h in hashes])
     every = np.concatenate(hashes)
     order = np.argsort(every, kind="stable")
-    slots = np.zeros(SLOTS, bool)
-    slots[every & np.uint64(SLOTS - 1)] = True
+    slots = np.zeros(1 << (32 - int(SHIFT)), bool)
+    slots[every >> SHIFT] = True
     lengths = [len(c) for c in codes]
     return Part(ids, codes, every[order], passage[order], place[order], slots, min(map(_bound, lengths)), max(lengths))
 
@@ -127,10 +127,10 @@ def search(part: Part, text: str) -> list[tuple[int, int, int, int]]:
     if len(codes) < MIN_CHARS * (1 - EDITS):
         return []
     hashes = grams(codes)
-    hit = part.slots[hashes & np.uint64(SLOTS - 1)]
+    hit = part.slots[hashes >> SHIFT]
     # Stretches as long as the longest passage that hold too few hits for any passage.
     reach = min(len(hit), int(part.longest * (1 + EDITS)) + 1)
-    total = np.concatenate([[0], np.cumsum(hit)])
+    total = np.concatenate([np.zeros(1, np.int32), np.cumsum(hit, dtype=np.int32)])
     dense = np.flatnonzero(total[reach:] - total[:-reach] >= part.least)
     if not len(dense):
         return []
