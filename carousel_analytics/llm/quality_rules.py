@@ -87,7 +87,10 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     df = df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return df.select("row", "host", "n_lines", *MEASURES, failed.alias("base_failed"))
+    # A generator's columns are not put into later filters in place of their names, which would
+    # compute the measures again for every mention.
+    measures = F.struct("n_lines", *MEASURES, failed.alias("base_failed"))
+    return df.select("row", "host", F.inline(F.array(measures)))
 
 
 def breaks(limits: dict[str, float]) -> Column:
