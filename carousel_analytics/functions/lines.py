@@ -78,7 +78,13 @@ def parse_event_lines(df: DataFrame, body: str = "body") -> DataFrame:
     """
     keep = df.columns
     text = line_text(body)
-    parsed = computed_once(df, _text=text, _v=F.try_parse_json(text))
+    # The parser stops after the first value.  In a list that ends with the text's own hash, any
+    # text behind the object moves or breaks the second element.
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = computed_once(df, _text=text, _list=listed, _mark=mark)
+    alone = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
+    parsed = computed_once(parsed, _v=F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
     v = F.col("_v")
     typed = parsed.select(
         "*",
@@ -134,7 +140,7 @@ def top_level_keys(body: str | Column = "body") -> Column:
 
 def _csv_field(delimiter: str) -> str:
     d = "\\" + delimiter if delimiter in "\\^-[]" else delimiter
-    return f'"(?:[^"]|"")*"|[^{d}"]*'
+    return f'"(?:[^"]++|"")*+"|[^{d}"]*+'
 
 
 def csv_fields_pattern(n_fields: int, delimiter: str = ",") -> str:

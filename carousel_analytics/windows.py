@@ -9,6 +9,7 @@ label day of one pivot sees the same history.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 
@@ -18,7 +19,7 @@ def parse_date(value: str | dt.date) -> dt.date:
         raise TypeError(f"expected a date, got a timestamp: {value!r}")
     if isinstance(value, dt.date):
         return value
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"malformed date {value!r}; expected YYYY-MM-DD")
     try:
         return dt.date.fromisoformat(value)
