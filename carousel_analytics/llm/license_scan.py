@@ -18,6 +18,7 @@ Only DataFrame functions are used, and nothing is shuffled.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,9 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
                 rules.append((keyword, sentence.format(name), label, priority, confidence))
     rules.append(("copyright", r"copyright (?:\(c\) |© )?[0-9]{4}", "copyright", 1, 0.4))
     rules.append(("rights reserved", "(?:all|some) rights reserved", "reserved", 1, 0.4))
-    return [(k, rf"(?i)(?<!{WORD}){p.replace(' ', '[ \\t\\n]+')}(?!{WORD})", n, i, c) for k, p, n, i, c in rules]
+    # A space stands for any white space, an optional one for none as well.
+    spaced = lambda p: re.sub(r" (\??)", lambda m: r"[ \t\n]*" if m[1] else r"[ \t\n]+", p)
+    return [(k, rf"(?i)(?<!{WORD}){spaced(p)}(?!{WORD})", n, i, c) for k, p, n, i, c in rules]
 
 
 def _phrase(words: str) -> str:

@@ -384,7 +384,7 @@ def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
         inside[t.starts] = False
         after = np.flatnonzero(inside)
         after = after[t.word[after - 1] >= 0]
-        lefts = lambda level, p: -STEP * _of_parent(level, "left", p)
+        lefts = lambda level, p: -STEP * _of_parent(level, "left", p)
         logs[after] += _unsorted(lefts, model.levels[1], t.word[after - 1])
         found = np.flatnonzero(t.pair >= 0)
         logs[found] = -STEP * _of_node(model.levels[1], "log", t.pair[found])
@@ -393,7 +393,7 @@ def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
             logs[after] += _unsorted(lefts, model.levels[2], t.pair[after - 1])
             nodes = _unsorted(children, model.levels[2], t.pair[t.tripled - 1], t.relative)
             logs[t.tripled[nodes >= 0]] = -STEP * _of_node(model.levels[2], "log", nodes[nodes >= 0])
-    total = lambda x: np.add.reduceat(x, t.starts)
+    total = lambda x: np.add.reduceat(x, t.starts)
     return pd.DataFrame({"n_tokens": t.lengths, "n_known": total(known.astype(np.int64)), "base_score": total(base), "score": total(logs)})
 
 

@@ -29,7 +29,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 #: Neighbouring words of which each has a digit or an @.
 INSTANCE = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
@@ -111,7 +111,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
     df = df.withColumn("runs", F.when(marked, places(F.col("body"), INSTANCE)))
 
     def instance(run: Column) -> Column:
-        overlaps = lambda s: (s["start"] < run["end"]) & (s["end"] > run["start"])
+        overlaps = lambda s: (s["start"] < run["end"]) & (s["end"] > run["start"])
         kind = F.coalesce(*[F.when(F.exists(k, overlaps), F.lit(k)) for k in KINDS])
         return F.struct(
             run["start"].alias("start"),
@@ -223,7 +223,7 @@ def mask(docs: DataFrame) -> DataFrame:
             F.greatest(done["at"], m["end"]).alias("at"), F.when(inside, done["text"]).otherwise(new).alias("text")
         )
 
-    rest = lambda done: F.concat(done["text"], F.substring(body, done["at"] + 1, F.char_length(body)))
+    rest = lambda done: F.concat(done["text"], F.substring(body, done["at"] + 1, F.char_length(body)))
     masked = F.aggregate("marks", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("own_id"))
     rows = rows.join(marks, F.col("own_id") == F.col("marked_id"), "left")

@@ -200,19 +200,13 @@ def test_monotone_sequences_give_back_their_values():
         assert (ngram_model.monotone_at(ngram_model.encode_monotone(values), np.arange(2000)) == values).all()
 
 
-def test_model_is_a_distribution_and_prefers_held_out_text_of_its_kind(spark):
-    docs = documents(spark, [prose(k % 60, 60) for k in range(120)] + [None, ""]).select("doc_id", "text")
-    model = ngram_model.train(docs)
-    context = " ".join(prose(3, 60).split()[:2])
-    seen = sorted({w for k in range(60) for w in prose(k, 60).split()})
-    before = ngram_model.score_texts(model, [context])["score"][0]
-    scores = ngram_model.score_texts(model, [f"{context} {w} neverseen" for w in [*seen, "unheard"]])
-    assert (scores["n_tokens"] == 5).all() and before < 0
-    # The text's end is a word too, so three two-word contexts are compared through their totals.
-    tokens = ngram_model.Tokens(model, [context])
-    assert len(tokens.word) == 3
-    own, strange = ngram_model.score_texts(model, [prose(900, 60), "zz yy xx " * 20])["score"]
-    assert own > strange and own > ngram_model.score_texts(model, [prose(900, 60)])["base_score"][0] - 5
+def test_model_prefers_texts_like_those_it_has_seen(spark):
+    model = ngram_model.train(documents(spark, [prose(k, 60) for k in range(120)] + [None, ""]).select("doc_id", "text"))
+    known, new, strange = prose(7, 60), prose(900, 60), "zz yy xx " * 20
+    scores = ngram_model.score_texts(model, [known, new, strange])
+    assert scores["score"].is_monotonic_decreasing
+    assert scores["score"][0] > scores["base_score"][0]
+    assert scores["n_tokens"].tolist() == [61, 61, 61] and scores["n_known"].tolist() == [61, 61, 1]
 
 
 # --- benchmark passages
