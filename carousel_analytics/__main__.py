@@ -26,14 +26,17 @@ from carousel_analytics.plans import (
     models,
     payments,
     quality,
+    serving,
+    spellings,
     streams,
     summaries,
+    training,
     users,
 )
 
 MODULES = (
     activity, approximate, backfill, daily, feature_steps, features, loading, models,
-    payments, quality, streams, summaries, users,
+    payments, quality, serving, spellings, streams, summaries, training, users,
 )
 
 

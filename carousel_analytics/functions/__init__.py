@@ -2,24 +2,18 @@
 
 from carousel_analytics.functions.columns import (
     flatten_event_data,
-    match_flag,
     normalized_offer,
     zero_fill,
 )
 from carousel_analytics.functions.dates import (
-    as_date,
     in_range,
     week_start,
-    weeks_before,
 )
 
 __all__ = [
-    "as_date",
     "flatten_event_data",
     "in_range",
-    "match_flag",
     "normalized_offer",
     "week_start",
-    "weeks_before",
     "zero_fill",
 ]

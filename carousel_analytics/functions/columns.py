@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def flatten_event_data(events: DataFrame) -> DataFrame:
@@ -22,12 +25,6 @@ def flatten_event_data(events: DataFrame) -> DataFrame:
     )
 
 
-def match_flag(col: str | Column) -> Column:
-    """1 when an outer-join match exists (the column is not NULL), else 0, as a bigint."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long")
-
-
 def zero_fill(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Replace NULL with 0 in the given measure columns only, keeping their types."""
     wanted = set(cols)
@@ -41,7 +38,18 @@ def zero_fill(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     )
 
 
-def normalized_offer(col: str | Column) -> Column:
-    """Offer name in NFC form, trimmed of surrounding white space and lower-cased."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(F.normalize(c, "NFC"), r"^\s+|\s+$", ""))
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+@F.pandas_udf(T.StringType())
+def normalized_offer(names: pd.Series) -> pd.Series:
+    """Offer names in NFC form, without surrounding white space, in lower case; null stays null.
+
+    Spark has no Unicode normal forms.  Each spelling of a batch is worked on once.
+    """
+    known = {s: unicodedata.normalize("NFC", s).strip(WHITE_SPACE).lower() for s in names.dropna().unique()}
+    return names.map(known)

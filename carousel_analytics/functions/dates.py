@@ -1,4 +1,4 @@
-"""Date expressions: literal dates, week arithmetic and half-open range tests."""
+"""Date expressions: half-open range tests and week starts."""
 
 from __future__ import annotations
 
@@ -7,25 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carousel_analytics.windows import parse_date
-
-
-def as_date(value: str | dt.date | Column) -> Column:
-    """A ``YYYY-MM-DD`` string or column as a date.
-
-    Python values are validated on the driver and become date literals, so bounds built from
-    them fold to constants and reach the Parquet scan as partition and row-group filters.
-    Columns are parsed strictly; a value that is not a valid date becomes NULL.
-    """
-    if isinstance(value, Column):
-        return F.try_to_date(value, "yyyy-MM-dd")
-    return F.lit(parse_date(value))
-
-
-def weeks_before(col: Column, n: int) -> Column:
-    """``col`` minus ``n`` seven-day weeks."""
-    return F.date_sub(col, 7 * n)
-
 
 def in_range(col: str | Column, start: dt.date, end: dt.date) -> Column:
     """``start <= col < end``; NULL dates are in no range."""

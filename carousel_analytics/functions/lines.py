@@ -129,11 +129,6 @@ def parse_event_lines(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def top_level_keys(body: str | Column = "body") -> Column:
-    """Top-level keys of a JSON object line (NULL when it is not one)."""
-    return F.json_object_keys(line_text(body))
-
-
 # ---------------------------------------------------------------------------------------
 # CSV lines (pays)
 

@@ -60,7 +60,7 @@ def daily_feature_run(
     p = parse_date(pivot)
     check_sources_ready(spark, sources, p)
     rows = carousel_features(sources["prints"], sources["taps"], sources["pays"], p)
-    write_feature_partitions(rows.select(F.lit(p).alias("pivot_date"), "*"), dest)
+    write_feature_partitions(rows.select(F.lit(p).alias("pivot_date"), "*"), dest, p, p)
     return read_feature_partitions(spark, dest, p, p).select(schemas.FEATURE_COLUMNS)
 
 

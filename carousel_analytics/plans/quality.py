@@ -8,14 +8,12 @@ before a model is trained on the result.
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carousel_analytics import schemas
+from carousel_analytics.functions.columns import normalized_offer
 from carousel_analytics.sources.tables import read_sources
 from carousel_analytics.windows import FeatureWindows, date_range, parse_date
 
@@ -100,12 +98,6 @@ def date_range_profile(
     return out
 
 
-@F.pandas_udf(T.StringType())
-def _offer_norm(raw: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, lower-cased."""
-    return raw.map(lambda s: unicodedata.normalize("NFC", s).strip().lower())
-
-
 def value_prop_variants(sources: dict[str, DataFrame]) -> DataFrame:
     """Offer names stored in several spellings that differ only in case, surrounding white
     space or Unicode form.
@@ -119,7 +111,7 @@ def value_prop_variants(sources: dict[str, DataFrame]) -> DataFrame:
         part = df.select(F.col(col).alias("raw")).where(F.col("raw").isNotNull())
         names = part if names is None else names.unionByName(part)
     spellings = names.groupBy("raw").agg(F.count(F.lit(1)).alias("n_rows"))
-    spellings = spellings.withColumn("norm", _offer_norm("raw"))
+    spellings = spellings.withColumn("norm", normalized_offer("raw"))
     multi = (
         spellings.groupBy("norm")
         .agg(F.count(F.lit(1)).alias("n_spellings"))

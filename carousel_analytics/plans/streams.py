@@ -48,19 +48,13 @@ def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(dest)
 
 
-def run_stream_pay_attribution(
-    spark: SparkSession, tables_dir: str, root: str | None = None, lateness: str = "3 days"
-) -> DataFrame:
+def run_stream_pay_attribution(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Pay and same-day tap pairs joined as both streams arrive."""
     base = _base(spark, "stream_pay_attribution", root, tables_dir)
     pays = _stream(spark, tables_dir, "pays", schemas.PAYS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
-    dest = f"{base}/pairs"
-    q = events.write_append(events.pay_attribution(pays, taps, lateness), dest, f"{base}/_checkpoints/pairs")
-    q.awaitTermination()
-    return spark.read.schema(
-        "pay_date date, user_id bigint, value_prop string, total decimal(18,2), tap_position bigint"
-    ).parquet(dest)
+    events.start_pay_attribution(pays, taps, base, f"{base}/_checkpoints/attribution").awaitTermination()
+    return events.read_pairs(spark, base)
 
 
 def run_stream_ingest_events(

@@ -22,10 +22,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from carousel_analytics import schemas
 from carousel_analytics.sources.landing import (
@@ -71,7 +71,9 @@ def manifest_path(root: str, env: str) -> str:
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -139,6 +141,9 @@ def load_source(
     not among ``lines``, as when a stream delivers a file over several batches.
     """
     classified = classify(lines, spec, headers)
+    # Parsed once for both tables; only bad lines are kept as text.
+    is_bad = ~F.col("verdict").isin("good", "header", "blank")
+    classified = classified.withColumn("body", F.when(is_bad, F.col("body"))).checkpoint()
     rows = good_rows(classified, spec, lineage=True)
     bad = bad_lines(classified).select(QUARANTINE_TABLE.fieldNames())
     table = raw_table_path(root, env, spec.table_name)

@@ -170,8 +170,8 @@ def landing_file_manifest(lines: DataFrame, specs: list[SourceSpec]) -> DataFram
             F.max(good_day).alias("max_day"),
         )
         .select(
-            "file_name", "source", "landed_at", F.to_date("landed_at").alias("landing_day"),
-            "n_lines", "min_day", "max_day",
+            "file_name", "source", F.col("landed_at").cast("timestamp"),
+            F.to_date("landed_at").alias("landing_day"), "n_lines", "min_day", "max_day",
         )
     )
 

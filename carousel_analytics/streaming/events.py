@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carousel_analytics.functions.columns import flatten_event_data
 from carousel_analytics.operators.history import keys_present
+from carousel_analytics.operators.joins import replicate
 
 
 def daily_ctr(prints: DataFrame, taps: DataFrame) -> DataFrame:
@@ -45,58 +46,57 @@ def write_complete(result: DataFrame, dest: str, checkpoint: str) -> StreamingQu
     )
 
 
-def pay_attribution(pays: DataFrame, taps: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Every (pay, same-day tap of the same user and offer) pair, as both streams arrive.
+PAIR_KEYS = ["user_id", "value_prop", "day"]
+PAIR_ROWS = (
+    "user_id bigint, value_prop string, total decimal(18,2), position bigint, is_pay boolean, day date, batch bigint"
+)
+PAIRS = "pay_date date, user_id bigint, value_prop string, total decimal(18,2), tap_position bigint"
 
-    Both sides carry an event-time watermark on their date, and the join requires equal
-    dates, so buffered rows of a day are dropped once the watermark passes it: the kept
-    state is bounded by the lateness allowance, not by the history of the streams.
+
+def start_pay_attribution(pays: DataFrame, taps: DataFrame, dest: str, checkpoint: str) -> StreamingQuery:
+    """Pair each pay with the same-day taps of the same user and offer as both arrive.
+
+    All rows are kept in ``{dest}/rows`` by day, so a pair is found however late one side is.  A
+    batch reads the days it touches only, and old days can be dropped as whole folders.  It
+    writes its rows and its pairs under its own number, which a replay replaces.
     """
-    y = (
-        pays.where(keys_present(["user_id", "value_prop", "pay_date"]))
-        .select(
-            F.col("user_id").alias("pay_user"),
-            F.col("value_prop").alias("pay_offer"),
-            "pay_date",
-            "total",
-            F.col("pay_date").cast("timestamp").alias("pay_time"),
+    y = pays.select("user_id", "value_prop", "total", F.lit(None).cast("long").alias("position"),
+                    F.lit(True).alias("is_pay"), F.col("pay_date").alias("day"))
+    t = flatten_event_data(taps).select("user_id", "value_prop", F.lit(None).cast("decimal(18,2)").alias("total"),
+                                        "position", F.lit(False).alias("is_pay"), "day")
+
+    def pair(rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        (
+            rows.withColumn("batch", F.lit(number).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch")
+            .parquet(f"{dest}/rows")
         )
-        .withWatermark("pay_time", lateness)
-    )
-    t = (
-        flatten_event_data(taps)
-        .where(keys_present(["user_id", "value_prop", "day"]))
-        .select(
-            F.col("user_id").alias("tap_user"),
-            F.col("value_prop").alias("tap_offer"),
-            F.col("position").alias("tap_position"),
-            F.col("day").cast("timestamp").alias("tap_time"),
+        stored = spark.read.schema(PAIR_ROWS).parquet(f"{dest}/rows").where(F.col("batch") <= number)
+        days = [r.day for r in stored.where(F.col("batch") == number).select("day").distinct().collect()]
+        known = stored.where(F.col("day").isin(days)).withColumn("is_new", F.col("batch") == number)
+        n = F.count(F.lit(1))
+        own_pays = known.where("is_pay").groupBy(*PAIR_KEYS, "total", "is_new").agg(n.alias("n_pays"))
+        own_taps = known.where("NOT is_pay").groupBy(*PAIR_KEYS, "position", F.col("is_new").alias("new_tap")).agg(n.alias("n_taps"))
+        found = own_pays.join(own_taps, PAIR_KEYS).where("is_new OR new_tap").select(
+            F.col("day").alias("pay_date"), "user_id", "value_prop", "total",
+            F.col("position").alias("tap_position"), (F.col("n_pays") * F.col("n_taps")).alias("_n"),
         )
-        .withWatermark("tap_time", lateness)
-    )
-    cond = (
-        (F.col("pay_user") == F.col("tap_user"))
-        & (F.col("pay_offer") == F.col("tap_offer"))
-        & (F.col("pay_time") >= F.col("tap_time"))
-        & (F.col("pay_time") <= F.col("tap_time"))
-    )
-    return y.join(t, cond, "inner").select(
-        "pay_date",
-        F.col("pay_user").alias("user_id"),
-        F.col("pay_offer").alias("value_prop"),
-        "total",
-        "tap_position",
-    )
-
+        replicate(found, "_n").write.mode("overwrite").parquet(f"{dest}/pairs/batch={number}")
 
-def write_append(result: DataFrame, dest: str, checkpoint: str) -> StreamingQuery:
-    """Append a streaming result to the Parquet table ``dest`` (exactly once, through the
-    file sink's own commit log)."""
     return (
-        result.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", dest)
+        y.unionByName(t)
+        .where(keys_present(PAIR_KEYS))
+        .writeStream.foreachBatch(pair)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_pairs(spark: SparkSession, dest: str) -> DataFrame:
+    """All pairs found so far."""
+    pairs = spark.createDataFrame([], PAIRS).schema
+    return spark.read.schema(pairs).parquet(f"{dest}/pairs").select(pairs.fieldNames())

@@ -30,7 +30,7 @@ def test_upsert_matches_sql_and_is_idempotent(spark, sf01, tmp_path):
     srcs = read_sources(spark, sf01, "prints", "taps", "pays")
     dest = f"{tmp_path}/dev/product/carousel_features"
     before = df.count()
-    backfill.write_feature_partitions(backfill.backfill_features(*srcs, "2025-04-08", "2025-04-14"), dest)
+    backfill.write_feature_partitions(backfill.backfill_features(*srcs, "2025-04-08", "2025-04-14"), dest, "2025-04-08", "2025-04-14")
     assert backfill.read_feature_partitions(spark, dest, "2025-04-01", "2025-04-14").count() == before
 
 
