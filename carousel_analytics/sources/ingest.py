@@ -11,8 +11,8 @@ incremental without duplicates:
   (the new rows), with dynamic partition overwrite.  Rows a crashed attempt already wrote
   for the same file are dropped by that rewrite, so a restart never double counts, and the
   manifest is appended only after the table writes succeed;
-* Spark stages output files and swaps partitions at job commit, so readers never see a
-  half-written partition.
+* a load replaces files in place, so readers should wait until it has ended: while it runs
+  they can find partitions missing.
 
 Bad lines go to a quarantine table with file name, line number and reason, partitioned by
 landing day and maintained by the same rules.
