@@ -75,7 +75,7 @@ class Part:
     passage: np.ndarray
     place: np.ndarray
     slots: np.ndarray
-    least: int  # shared q-grams that the easiest passage asks for
+    bounds: np.ndarray  # shared q-grams that each passage asks for
     longest: int
 
 
@@ -101,7 +101,7 @@ def index(passages: list[tuple[int, str]]) -> Part | None:
     slots = np.zeros(1 << (32 - int(SHIFT)), bool)
     slots[every >> SHIFT] = True
     lengths = [len(c) for c in codes]
-    return Part(ids, codes, every[order], passage[order], place[order], slots, min(map(_bound, lengths)), max(lengths))
+    return Part(ids, codes, every[order], passage[order], place[order], slots, np.array([_bound(n) for n in lengths]), max(lengths))
 
 
 def edits_within(passage: np.ndarray, region: np.ndarray, most: int) -> int | None:
@@ -127,32 +127,32 @@ def search(part: Part, text: str) -> list[tuple[int, int, int, int]]:
     if len(codes) < MIN_CHARS * (1 - EDITS):
         return []
     hashes = grams(codes)
-    hit = part.slots[hashes >> SHIFT]
-    # Stretches as long as the longest passage that hold too few hits for any passage.
-    reach = min(len(hit), int(part.longest * (1 + EDITS)) + 1)
-    total = np.concatenate([np.zeros(1, np.int32), np.cumsum(hit, dtype=np.int32)])
-    dense = np.flatnonzero(total[reach:] - total[:-reach] >= part.least)
-    if not len(dense):
+    at = np.flatnonzero(part.slots[hashes >> SHIFT])
+    # A hit counts only among as many others as the easiest passage asks for, within its reach.
+    least, reach = int(part.bounds.min()), int(part.longest * (1 + EDITS)) + 1
+    if len(at) < least:
+        return []
+    dense = np.concatenate([np.zeros(1, np.int64), np.cumsum(at[least - 1 :] - at[: len(at) - least + 1] < reach)])
+    rank = np.arange(len(at))
+    at = at[dense[np.minimum(rank + 1, len(dense) - 1)] > dense[np.maximum(rank - least + 1, 0)]]
+    if not len(at):
         return []
-    cover = np.zeros(len(hit) + 1, np.int32)
-    np.add.at(cover, dense, 1)
-    np.add.at(cover, dense + reach, -1)
-    at = np.flatnonzero(hit & (np.cumsum(cover)[:-1] > 0))
     first = np.searchsorted(part.hashes, hashes[at], "left")
     n = np.searchsorted(part.hashes, hashes[at], "right") - first
     at, entry = np.repeat(at, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
     passage, diagonal = part.passage[entry], at - part.place[entry]
     found: dict[int, tuple[int, int, int, int]] = {}
-    for p in np.flatnonzero(np.bincount(passage, minlength=len(part.ids)) >= [_bound(len(c)) for c in part.codes]):
+    for p in np.flatnonzero(np.bincount(passage, minlength=len(part.ids)) >= part.bounds):
         own, length = passage == p, len(part.codes[p])
         most = _budget(length)
         lines, where, grams_ = diagonal[own], at[own], part.place[entry[own]]
         width = 2 * most + 1
         for shift in (0, most):  # two rows of bands, each half a band from the other
             band = (lines + shift) // width
-            for b in np.unique(band):
+            bands, shared = np.unique(band, return_counts=True)
+            for b in bands[shared >= part.bounds[p]]:
                 inside = band == b
-                if len(np.unique(grams_[inside])) < _bound(length):
+                if len(np.unique(grams_[inside])) < part.bounds[p]:
                     continue
                 start = max(0, int(lines[inside].min()) - most)
                 region = codes[start : int(lines[inside].max()) + length + most + 1]
