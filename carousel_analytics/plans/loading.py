@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
 from carousel_analytics.plans.daily import daily_feature_run
-from carousel_analytics.plans.features import CAROUSEL_FEATURES_SQL
+from carousel_analytics.plans.features import CAROUSEL_FEATURES_SQL, features_sql
 from carousel_analytics.sources import landing
+from carousel_analytics.sources.files import landed_lines_from_sources
 from carousel_analytics.sources.ingest import (
+    committed_files,
     ingest_sources,
     landed_before,
     landed_from,
     loaded_counts,
     read_loaded,
+    store_verdicts,
 )
 from carousel_analytics.sources.tables import (
     count_by_date,
     product_table_path,
-    quarantine_path,
     raw_table_path,
     read_sources,
+    resumable_root,
     scan_table,
     storage_root,
     write_day_partitioned,
@@ -57,13 +60,9 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 def run_validate_landing_lines(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
-    """A verdict per landed line; bad lines are also written to the quarantine table."""
+    """A verdict per landed line; bad lines are also stored in the quarantine tables."""
     lines, specs = read_landing(spark, tables_dir)
-    base = _root(spark, "validate", root)
-    for spec in specs:
-        bad = landing.bad_lines(landing.classify(lines, spec))
-        write_day_partitioned(bad, quarantine_path(base, env, spec.source), "landing_day")
-    return landing.validate_landing_lines(lines, specs)
+    return store_verdicts(lines, specs, _root(spark, "validate", root), env)
 
 
 def run_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,15 +155,48 @@ def run_end_to_end_daily(
     root: str | None = None,
 ) -> DataFrame:
     """One scheduled day: load the files landed by the run time, check readiness, build
-    and store the pivot's features, and return the stored rows."""
+    and store the pivot's features, and return the stored rows.
+
+    Only files that no earlier run loaded are read.  If the tables already hold files that landed
+    later, as when an earlier day is run again, they are loaded anew without those.
+    """
     p = parse_date(pivot)
     cutoff = dt.datetime.combine(p, dt.time.fromisoformat(run_time))
     lines, specs = read_landing(spark, tables_dir)
-    base = _root(spark, "end_to_end", root)
-    ingest_sources(spark, landed_before(lines, cutoff), specs, base, env)
-    sources = {s.source: read_loaded(spark, s, base, env) for s in specs}
-    dest = product_table_path(base, env, "carousel_features")
-    return daily_feature_run(spark, sources, p, dest)
+    base = root or resumable_root(spark, "end_to_end", tables_dir)
+    only_new = landed_from(committed_files(spark, base, env), cutoff).isEmpty()
+    ingest_sources(spark, landed_before(lines, cutoff), specs, base, env, incremental=only_new)
+    return features_of_environment(spark, specs, p, base, env)
+
+
+def features_of_environment(
+    spark: SparkSession, specs: list[landing.SourceSpec], pivot: str | dt.date, root: str, env: str
+) -> DataFrame:
+    """Build the pivot's features from the environment's loaded tables, store them in its product
+    table and return them as stored."""
+    sources = {s.source: read_loaded(spark, s, root, env) for s in specs}
+    return daily_feature_run(spark, sources, pivot, product_table_path(root, env, "carousel_features"))
+
+
+def run_files_to_features(
+    spark: SparkSession,
+    tables_dir: str,
+    files_dir: str = "",
+    pivot: str = "2025-04-15",
+    env: str = "dev",
+    root: str | None = None,
+) -> DataFrame:
+    """From CSV and JSON-lines files to stored features.
+
+    The files of each source lie in ``{files_dir}/{source}``, at any depth; ``source_specs.parquet``
+    in ``tables_dir`` says how they are written.  ``files_dir`` is ``tables_dir`` if not given.
+    """
+    p = parse_date(pivot)
+    specs = landing.read_specs(spark.read.parquet(f"{tables_dir}/source_specs.parquet"))
+    lines = landed_lines_from_sources(spark, {s.source: f"{files_dir or tables_dir}/{s.source}" for s in specs})
+    base = _root(spark, "files_to_features", root)
+    ingest_sources(spark, lines, specs, base, env)
+    return features_of_environment(spark, specs, p, base, env)
 
 
 def run_partition_by_day(
@@ -349,18 +381,25 @@ cs AS (
   FROM l WHERE source = 'pays' GROUP BY ALL)
 SELECT * FROM js UNION ALL SELECT * FROM cs"""
 
-# Feature rows for pivot 2025-04-01 over the files landed before 2025-04-01 04:00.
-END_TO_END_DAILY_SQL = (
-    f"""WITH {_LINES},
+# Feature rows over the good lines of the landed files; placeholder landed: a condition on the files.
+_FEATURES_OF_LINES = f"""WITH {_LINES},
 prints AS (SELECT user_id, event_data, day FROM events
-           WHERE verdict = 'good' AND source = 'prints' AND landed_at < TIMESTAMP '2025-04-01 04:00:00'),
+           WHERE verdict = 'good' AND source = 'prints' AND <landed>),
 taps AS (SELECT user_id, event_data, day FROM events
-         WHERE verdict = 'good' AND source = 'taps' AND landed_at < TIMESTAMP '2025-04-01 04:00:00'),
+         WHERE verdict = 'good' AND source = 'taps' AND <landed>),
 pays AS (SELECT pay_date, total, user_id, value_prop FROM pays_lines
-         WHERE verdict = 'good' AND landed_at < TIMESTAMP '2025-04-01 04:00:00'),
+         WHERE verdict = 'good' AND <landed>),
 """
-    + CAROUSEL_FEATURES_SQL.lstrip().removeprefix("WITH ")
-)
+
+# Feature rows for pivot 2025-04-01 over the files landed before 2025-04-01 04:00.
+END_TO_END_DAILY_SQL = _FEATURES_OF_LINES.replace(
+    "<landed>", "landed_at < TIMESTAMP '2025-04-01 04:00:00'"
+) + CAROUSEL_FEATURES_SQL.lstrip().removeprefix("WITH ")
+
+# Feature rows for pivot 2025-04-15 over all landed files.
+FILES_TO_FEATURES_SQL = _FEATURES_OF_LINES.replace("<landed>", "true") + features_sql(
+    "2025-04-15"
+).lstrip().removeprefix("WITH ")
 
 PARTITION_BY_DAY_SQL = "SELECT day, count(*) AS n_rows FROM prints GROUP BY day"
 

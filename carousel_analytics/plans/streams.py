@@ -4,15 +4,12 @@ returning what their sinks hold afterwards.  Re-running a job resumes from its c
 
 from __future__ import annotations
 
-import hashlib
-
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carousel_analytics import schemas
 from carousel_analytics.plans.loading import read_landing
 from carousel_analytics.sources.ingest import loaded_counts
-from carousel_analytics.sources.tables import storage_root
+from carousel_analytics.sources.tables import resumable_root
 from carousel_analytics.streaming import events, landing
 
 
@@ -25,21 +22,9 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFram
     )
 
 
-def _base(spark: SparkSession, job: str, root: str | None, tables_dir: str) -> str:
-    """The job's folder for sinks and checkpoints.
-
-    A streaming checkpoint belongs to one set of sources, so the default folder is keyed
-    by the input folder: re-running on the same input resumes, another input starts fresh.
-    """
-    if root:
-        return root
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/{job}/{tag}"
-
-
 def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running prints, taps and tap rate per day, offer and slot from streams."""
-    base = _base(spark, "stream_daily_ctr", root, tables_dir)
+    base = root or resumable_root(spark, "stream_daily_ctr", tables_dir)
     prints = _stream(spark, tables_dir, "prints", schemas.EVENTS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
     dest = f"{base}/daily_ctr"
@@ -50,7 +35,7 @@ def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None
 
 def run_stream_pay_attribution(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Pay and same-day tap pairs joined as both streams arrive."""
-    base = _base(spark, "stream_pay_attribution", root, tables_dir)
+    base = root or resumable_root(spark, "stream_pay_attribution", tables_dir)
     pays = _stream(spark, tables_dir, "pays", schemas.PAYS)
     taps = _stream(spark, tables_dir, "taps", schemas.EVENTS)
     events.start_pay_attribution(pays, taps, base, f"{base}/_checkpoints/attribution").awaitTermination()
@@ -61,7 +46,7 @@ def run_stream_ingest_events(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
     """Landed lines loaded continuously into the source tables."""
-    base = _base(spark, "stream_ingest", root, tables_dir)
+    base = root or resumable_root(spark, "stream_ingest", tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)
     q = landing.start_landing_ingest(lines, specs, base, env, f"{base}/_checkpoints/{env}")
@@ -73,13 +58,13 @@ def run_stream_late_rows(
     spark: SparkSession, tables_dir: str, env: str = "dev", root: str | None = None
 ) -> DataFrame:
     """Landed lines arriving after their day closed (two-day allowance)."""
-    base = _base(spark, "stream_late_rows", root, tables_dir)
+    base = root or resumable_root(spark, "stream_late_rows", tables_dir)
     _, specs = read_landing(spark, tables_dir)
     lines = _stream(spark, tables_dir, "landing_lines", schemas.LANDING_LINES)
     dest = f"{base}/late_lines"
     q = landing.start_late_line_report(lines, specs, dest, base, env, f"{base}/_checkpoints/late")
     q.awaitTermination()
-    return spark.read.parquet(dest)
+    return landing.read_late_lines(spark, dest)
 
 
 # DuckDB statements of the final results, over views prints, taps, pays and landing_lines.

@@ -1,15 +1,14 @@
 """Reading landed source files from storage (CSV and JSON lines) with the same rules as
 the landed-lines table.
 
-Each file is read whole (``wholetext``), split into lines and numbered, so every line
-keeps its file name and 1-based line number for the quarantine, and the file's
-modification time stands for its arrival.  Files are read in parallel, one task per file;
-landed shards are expected to be far below the 2 GB limit of one text value.
+Large files are read in splits, by as many tasks.  A line's number is its place in its split plus
+the lines of the splits before it, so every line keeps its file name and 1-based line number for
+the quarantine.  The file's modification time stands for its arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
@@ -17,24 +16,28 @@ from carousel_analytics.sources.landing import SourceSpec, classify, good_rows
 
 
 def landed_lines_from_files(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Landed lines (``file_name, line_no, source, landed_at, body``) of the files at
-    ``path`` (a file, folder or glob).  A final newline does not start an extra line."""
-    whole = spark.read.text(path, wholetext=True).select(
+    """Landed lines (``file_name, line_no, source, landed_at, body``) of the files at ``path`` (a
+    file, a folder with files at any depth, or a glob).
+
+    A line ends at a newline and nowhere else; a final newline does not start an extra line.
+    """
+    split = ["file_name", "split"]
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.regexp_replace("value", "\n$", "").alias("value"),
-        (F.col("value") == "").alias("_empty"),
+        F.col("value").alias("body"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    lines = whole.where(~F.col("_empty")).select(
-        "file_name", "landed_at", F.posexplode(F.split("value", "\n")).alias("pos", "body")
+    # One short row for each split; a file has few of them.
+    splits = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return (
+        lines.join(splits, split)
+        .withColumns({"line_no": F.col("place") + F.col("shift"), "source": F.lit(source)})
+        .select(schemas.LANDING_LINES.fieldNames())
     )
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.lit(source).alias("source"),
-        "landed_at",
-        "body",
-    ).select(schemas.LANDING_LINES.fieldNames())
 
 
 def read_ndjson(spark: SparkSession, path: str, source: str = "prints") -> DataFrame:

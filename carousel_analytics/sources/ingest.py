@@ -1,28 +1,21 @@
 """Loading landed files into the environment's day-partitioned source tables.
 
-Rows keep their lineage (``file_name``, ``line_no``) in the stored tables, and a manifest
-records every file whose rows are committed.  That makes every load restartable and
-incremental without duplicates:
-
-* a full load replaces each table (static overwrite), so a re-run on the same files
-  leaves the tables unchanged;
-* an incremental load handles only files not yet in the manifest.  For every date
-  partition its rows touch, the partition is rewritten as (stored rows of other files) +
-  (the new rows), with dynamic partition overwrite.  Rows a crashed attempt already wrote
-  for the same file are dropped by that rewrite, so a restart never double counts, and the
-  manifest is appended only after the table writes succeed;
-* a load replaces files in place, so readers should wait until it has ended: while it runs
-  they can find partitions missing.
-
-Bad lines go to a quarantine table with file name, line number and reason, partitioned by
-landing day and maintained by the same rules.
+Every load writes its rows into a version of its own and makes it visible with one commit
+(``sources.versions``): the rows of all sources, the quarantined lines and the list of loaded
+files appear together or not at all.  So readers never see half a load, a load that stopped
+leaves nothing behind that counts, and it can simply be started again:
+
+* a full load replaces the tables;
+* an incremental load adds the files that no earlier load committed.
+
+Rows keep their lineage (``file_name``, ``line_no``).  Bad lines go to a quarantine table with file
+name, line number and reason, partitioned by landing day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,15 +25,16 @@ from carousel_analytics.sources.landing import (
     SourceSpec,
     bad_lines,
     classify,
+    classify_all,
     good_rows,
 )
 from carousel_analytics.sources.tables import (
     count_by_date,
     quarantine_path,
     raw_table_path,
-    scan_table,
     write_day_partitioned,
 )
+from carousel_analytics.sources.versions import commit, new_version, read_committed, version_path
 
 MANIFEST = T.StructType(
     [
@@ -56,106 +50,36 @@ QUARANTINE_TABLE = T.StructType(
 )
 
 
-def stored_schema(spec: SourceSpec) -> T.StructType:
-    """A source table's schema with its lineage columns."""
-    return T.StructType(
-        spec.schema.fields
-        + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-    )
-
-
 def manifest_path(root: str, env: str) -> str:
     return f"{root}/{env}/raw/_manifest"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def load_log(root: str, env: str) -> str:
+    """The log of the environment's committed loads."""
+    return f"{root}/{env}/raw/_commits"
 
 
 def committed_files(spark: SparkSession, root: str, env: str) -> DataFrame:
     """Files whose rows are committed to the environment's tables."""
-    return _read_or_empty(spark, manifest_path(root, env), MANIFEST)
+    return read_committed(spark, load_log(root, env), manifest_path(root, env), MANIFEST)
 
 
-MAX_TOUCHED_PARTITIONS = 100_000
-
-
-def _partition_filter(col: str, values: list) -> F.Column:
-    """A static filter on a partition column for the given values (NULL included)."""
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def _merge_partitions(
-    spark: SparkSession,
-    dest: str,
-    schema: T.StructType,
-    new_rows: DataFrame,
-    new_lines: DataFrame,
-    part_col: str,
-) -> None:
-    """Rewrite the partitions ``new_rows`` touch as their stored rows, minus any earlier
-    copy of the lines being loaded, plus ``new_rows``.
-
-    ``new_lines`` holds the ``file_name, line_no`` of every line being loaded (good or
-    not), so a line loaded twice, by a replayed batch or a restarted run, replaces its
-    earlier copy instead of adding to it.  The new rows are checkpointed first; their
-    distinct partition values (dates, bounded by the calendar) become a static partition
-    filter, so only the touched partitions of the stored table are read.  The merged rows
-    are checkpointed before the write, so the rewrite never reads the partitions it is
-    replacing.
-    """
-    fresh = new_rows.select(schema.fieldNames()).checkpoint(eager=True)
-    touched = [r[0] for r in fresh.select(part_col).distinct().collect()]
-    if not touched:
-        return
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"{len(touched)} partitions touched by one merge; split the load")
-    existing = _read_or_empty(spark, dest, schema).where(_partition_filter(part_col, touched))
-    kept = existing.join(new_lines, ["file_name", "line_no"], "left_anti")
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
-    write_day_partitioned(merged, dest, part_col, dynamic=True)
-
-
-def load_source(
-    spark: SparkSession,
-    lines: DataFrame,
-    spec: SourceSpec,
-    root: str,
-    env: str,
-    *,
-    incremental: bool,
-    headers: DataFrame | None = None,
-) -> None:
-    """Write one source's good rows and quarantined lines from ``lines``.
+def write_source(
+    lines: DataFrame, spec: SourceSpec, root: str, env: str, version: str, headers: DataFrame | None = None
+) -> list[str]:
+    """Write one source's good rows and bad lines as a version; returns the tables written.
 
     ``headers`` (``file_name, header``) supplies CSV headers of files whose first line is
     not among ``lines``, as when a stream delivers a file over several batches.
     """
-    classified = classify(lines, spec, headers)
-    if not incremental:
-        # Parsed once for both tables; only bad lines are kept as text.
-        is_bad = ~F.col("verdict").isin("good", "header", "blank")
-        classified = classified.withColumn("body", F.when(is_bad, F.col("body"))).checkpoint()
+    # Parsed once for both tables; only bad lines are kept as text.
+    is_bad = ~F.col("verdict").isin("good", "header", "blank")
+    classified = classify(lines, spec, headers).withColumn("body", F.when(is_bad, F.col("body"))).checkpoint()
+    table, quarantine = raw_table_path(root, env, spec.table_name), quarantine_path(root, env, spec.source)
     rows = good_rows(classified, spec, lineage=True)
-    bad = bad_lines(classified).select(QUARANTINE_TABLE.fieldNames())
-    table = raw_table_path(root, env, spec.table_name)
-    quarantine = quarantine_path(root, env, spec.source)
-    if not incremental:
-        write_day_partitioned(rows, table, spec.partition_column)
-        write_day_partitioned(bad, quarantine, "landing_day")
-        return
-    keys = lines.where(F.col("source") == spec.source).select("file_name", "line_no")
-    _merge_partitions(spark, table, stored_schema(spec), rows, keys, spec.partition_column)
-    _merge_partitions(spark, quarantine, QUARANTINE_TABLE, bad, keys, "landing_day")
+    write_day_partitioned(rows, version_path(table, version), spec.partition_column)
+    write_day_partitioned(bad_lines(classified), version_path(quarantine, version), "landing_day")
+    return [table, quarantine]
 
 
 def _file_list(lines: DataFrame) -> DataFrame:
@@ -175,25 +99,39 @@ def ingest_sources(
 ) -> None:
     """Load landed lines into one day-partitioned table per source.
 
-    A full load (default) replaces the tables and the manifest.  An incremental load
-    skips files already in the manifest and merges the rest (see the module notes).
+    A full load (default) replaces the tables and the list of loaded files.  An incremental
+    load skips the files on that list and adds the rest.
     """
     if incremental:
-        done = committed_files(spark, root, env).select("file_name")
-        lines = lines.join(done, "file_name", "left_anti")
-    for spec in specs:
-        load_source(spark, lines, spec, root, env, incremental=incremental)
-    files = _file_list(lines)
-    files.write.mode("append" if incremental else "overwrite").parquet(manifest_path(root, env))
+        done = committed_files(spark, root, env).select("source", "file_name")
+        lines = lines.join(done, ["source", "file_name"], "left_anti")
+    version, manifest = new_version(), manifest_path(root, env)
+    tables = [t for spec in specs for t in write_source(lines, spec, root, env, version)]
+    _file_list(lines).write.parquet(version_path(manifest, version))
+    replaced = [] if incremental else None
+    commit(spark, load_log(root, env), version, {t: replaced for t in [*tables, manifest]})
+
+
+def store_verdicts(lines: DataFrame, specs: list[SourceSpec], root: str, env: str) -> DataFrame:
+    """The verdict on every line; the bad ones replace the content of the quarantine tables."""
+    is_bad = ~F.col("verdict").isin("good", "header", "blank")
+    judged = classify_all(lines, specs).withColumn("body", F.when(is_bad, F.col("body"))).checkpoint()
+    version = new_version()
+    tables = {spec.source: quarantine_path(root, env, spec.source) for spec in specs}
+    for source, table in tables.items():
+        bad = bad_lines(judged.where(F.col("source") == source))
+        write_day_partitioned(bad, version_path(table, version), "landing_day")
+    commit(lines.sparkSession, load_log(root, env), version, {t: None for t in tables.values()})
+    return judged.select("file_name", "line_no", "source", "verdict")
 
 
 def read_loaded(spark: SparkSession, spec: SourceSpec, root: str, env: str) -> DataFrame:
     """A loaded source table (without lineage columns)."""
-    return scan_table(spark, raw_table_path(root, env, spec.table_name), spec.schema)
+    return read_committed(spark, load_log(root, env), raw_table_path(root, env, spec.table_name), spec.schema)
 
 
 def read_quarantine(spark: SparkSession, root: str, env: str, source: str) -> DataFrame:
-    return _read_or_empty(spark, quarantine_path(root, env, source), QUARANTINE_TABLE)
+    return read_committed(spark, load_log(root, env), quarantine_path(root, env, source), QUARANTINE_TABLE)
 
 
 def loaded_counts(spark: SparkSession, specs: list[SourceSpec], root: str, env: str) -> DataFrame:

@@ -12,6 +12,7 @@ so writers and readers share one path rule and environments never see each other
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def storage_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/carousel-warehouse"
 
 
+def resumable_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The default folder of a job that goes on where its last run ended.
+
+    Its state belongs to one set of inputs, so each input folder has its own.
+    """
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/{job}/{tag}"
+
+
 def raw_table_path(root: str, env: str, table: str) -> str:
     return f"{root}/{_env(env)}/raw/{table}"
 
@@ -69,21 +79,17 @@ def read_sources(spark: SparkSession, tables_dir: str, *names: str) -> list[Data
     return [read_source_file(spark, f"{tables_dir}/{n}.parquet", n) for n in names]
 
 
-def write_day_partitioned(
-    df: DataFrame, dest: str, date_col: str, *, dynamic: bool = False
-) -> None:
+def write_day_partitioned(df: DataFrame, dest: str, date_col: str) -> None:
     """Store ``df`` partitioned by ``date_col``; NULL dates go to the default partition.
 
     The rows are rebalanced on the date column first: adaptive execution then splits a hot
     day over several tasks and packs thin days together, so one file set is written per day
-    without a single task holding a skewed day.  With ``dynamic`` only the partitions
-    present in ``df`` are replaced; otherwise the whole table is replaced, which makes a
-    re-run of a full load idempotent.
+    without a single task holding a skewed day.
     """
     (
         df.hint("rebalance", date_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(date_col)
         .parquet(dest)
     )

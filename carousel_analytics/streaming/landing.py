@@ -1,22 +1,24 @@
 """Continuous loading of landed lines into the source tables.
 
-Each micro-batch is classified and merged into the day-partitioned tables with the same
-line-level idempotent merge as incremental batch loads (``sources.ingest``): a line loaded
-again, because a batch was replayed after a failure, replaces its earlier copy.  Progress
-lives in the streaming checkpoint, so a restarted query resumes after the last committed
-batch.  A CSV file can span batches, so file headers are kept in a small table of their
-own and joined to later batches.
+Each micro-batch is written as a version of its own and committed like any other load
+(``sources.ingest``).  A batch that is replayed after a failure finds its commit and is passed
+over, or replaces what it had half written.  Progress lives in the streaming checkpoint, so a
+restarted query resumes after the last committed batch.  A CSV file can span batches, so file
+headers are kept in a small table of their own and joined to later batches.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carousel_analytics import schemas
-from carousel_analytics.sources.ingest import _read_or_empty, load_source
+from carousel_analytics.sources.ingest import load_log, write_source
 from carousel_analytics.sources.landing import SourceSpec, classify, file_headers
+from carousel_analytics.sources.versions import commit, commits
 
 HEADERS = "file_name string, header array<string>"
 
@@ -26,23 +28,25 @@ def headers_path(root: str, env: str) -> str:
 
 
 def _known_headers(spark: SparkSession, root: str, env: str) -> DataFrame:
-    schema = spark.createDataFrame([], HEADERS).schema
-    return _read_or_empty(spark, headers_path(root, env), schema).dropDuplicates(["file_name"])
+    """The headers of all files seen so far; every batch writes its own before it reads them."""
+    return spark.read.schema(HEADERS).parquet(headers_path(root, env)).dropDuplicates(["file_name"])
 
 
-def load_batch(
-    batch: DataFrame, specs: list[SourceSpec], root: str, env: str
-) -> None:
-    """Load one batch of landed lines into the environment's tables."""
-    spark = batch.sparkSession
+def load_batch(batch: DataFrame, specs: list[SourceSpec], root: str, env: str, version: str) -> None:
+    """Load one batch of landed lines into the environment's tables, unless it is there already."""
+    spark, log = batch.sparkSession, load_log(root, env)
+    if any(c.version == version for c in commits(spark, log)):
+        return
     batch = batch.select(schemas.LANDING_LINES.fieldNames()).checkpoint(eager=True)
+    tables = []
     for spec in specs:
         headers = None
         if spec.file_format == "csv":
             new = file_headers(batch, spec)
             new.write.mode("append").parquet(headers_path(root, env))
             headers = _known_headers(spark, root, env)
-        load_source(spark, batch, spec, root, env, incremental=True, headers=headers)
+        tables += write_source(batch, spec, root, env, version, headers)
+    commit(spark, log, version, {t: [] for t in tables})
 
 
 def start_landing_ingest(
@@ -54,8 +58,9 @@ def start_landing_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading a stream of landed lines; returns the running query."""
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     writer = (
-        lines.writeStream.foreachBatch(lambda df, _id: load_batch(df, specs, root, env))
+        lines.writeStream.foreachBatch(lambda df, n: load_batch(df, specs, root, env, f"s{stream}-{n}"))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -97,13 +102,13 @@ def start_late_line_report(
     checkpoint: str,
     allowance_days: int = 2,
 ) -> StreamingQuery:
-    """Append every landed line that arrives after its day closed to the table ``dest``.
+    """Store every landed line that arrives after its day closed under ``dest``.
 
-    A replayed batch first removes its own earlier output lines (keyed by file and line),
-    so the report holds each late line once.
+    Each batch writes a folder of its own; a replayed batch replaces it, so the report holds
+    each late line once.
     """
 
-    def handle(batch: DataFrame, _id: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(schemas.LANDING_LINES.fieldNames()).checkpoint(eager=True)
         for spec in specs:
@@ -111,11 +116,7 @@ def start_late_line_report(
                 file_headers(batch, spec).write.mode("append").parquet(headers_path(headers_root, env))
         headers = _known_headers(spark, headers_root, env)
         rows = late_lines(batch, specs, headers, allowance_days)
-        schema = rows.schema
-        existing = _read_or_empty(spark, dest, schema)
-        keep = existing.join(batch.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        merged = keep.unionByName(rows).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(dest)
+        rows.write.mode("overwrite").parquet(f"{dest}/batch={number}")
 
     return (
         lines.writeStream.foreachBatch(handle)
@@ -123,3 +124,8 @@ def start_late_line_report(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_late_lines(spark: SparkSession, dest: str) -> DataFrame:
+    """The late lines that ``start_late_line_report`` stored."""
+    return spark.read.parquet(dest).drop("batch")

@@ -58,7 +58,7 @@ def test_files_to_tables_to_features(spark, tmp_path):
     ingest_sources(spark, lines, SPECS, root, "dev")
     got = [tuple(r) for r in _features_from_tables(spark, root, "dev").collect()]
     assert _sort(got) == _sort(expected_rows())
-    days = [p.name for p in (tmp_path / "wh" / "dev" / "raw" / "prints").iterdir() if p.name.startswith("day=")]
+    days = [p.name for p in (tmp_path / "wh" / "dev" / "raw" / "prints").glob("version=*/day=*")]
     assert "day=__HIVE_DEFAULT_PARTITION__" in days
     assert len(days) == len({l.split(",")[3] for l in PRINTS.splitlines()})
 
