@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -104,7 +105,7 @@ def evaluate_scores(scored: DataFrame, label: str = "bol_tap_same_day", score: s
 def examination_cells(prints: DataFrame, taps: DataFrame, positions: range = range(6)) -> DataFrame:
     """``position, value_prop, n, tapped``: prints per slot and offer, and those with a
     same-day tap of the same user, offer and slot.  This contingency table is all the
-    position-based model needs; its size is slots times offers, whatever the traffic."""
+    position-based model needs."""
     keys = ["user_id", "value_prop", "position", "day"]
     p = (
         flatten_event_data(prints)
@@ -130,63 +131,105 @@ def examination_cells(prints: DataFrame, taps: DataFrame, positions: range = ran
     )
 
 
-def fit_position_bias(
-    cells: list[tuple[int, str, int, int]], max_iter: int = 200_000, tol: float = 1e-13
-) -> tuple[dict[int, float], dict[str, float]]:
-    """Maximum-likelihood ``theta`` per slot and ``alpha`` per offer of
-    ``P(tap) = theta_slot * alpha_offer`` with ``theta_0 = 1``, by expectation
-    maximisation on the contingency cells ``(slot, offer, prints, tapped)``.
-
-    Each step treats a print as examined with probability ``theta`` and attractive with
-    probability ``alpha``; a tapped print was both, an untapped one is split between the
-    two ways of missing by their posterior.  Every step keeps the values in ``[0, 1]``.
+def _offer_values(theta: np.ndarray, shown: np.ndarray, tapped: np.ndarray) -> np.ndarray:
+    """The likeliest value of each offer (a row of counts per slot) for given slot values, by
+    bisection; 0 for offers never tapped."""
+    taps, missed = tapped.sum(axis=1), shown - tapped
+    low, high = np.zeros(len(taps)), np.ones(len(taps))
+    for _ in range(60):
+        middle = (low + high) / 2
+        p = np.outer(middle, theta)
+        too_low = taps > (missed * p / np.maximum(1 - p, 1e-300)).sum(axis=1)
+        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
+    return np.where(taps > 0, high, 0.0)
+
+
+def _fit_terms(theta: np.ndarray, shown: np.ndarray, tapped: np.ndarray) -> np.ndarray:
+    """Log-likelihood of some offers at their likeliest values, with its slope and curvature in the
+    logarithms of the slot values, as one flat array."""
+    tried = tapped.sum(axis=1) > 0
+    shown, tapped = shown[tried], tapped[tried]
+    alpha, missed = _offer_values(theta, shown, tapped), shown - tapped
+    p = np.clip(np.outer(alpha, theta), 1e-300, None)
+    rest = np.maximum(1 - p, 1e-300)
+    likelihood = (tapped * np.log(p) + missed * np.log(rest)).sum()
+    slope = (tapped - missed * p / rest).sum(axis=0)
+    weight = missed * p / rest**2
+    free = weight[(alpha < 1) & (weight.sum(axis=1) > 0)]  # offers whose value gives way
+    curvature = (free / free.sum(axis=1, keepdims=True)).T @ free - np.diag(weight.sum(axis=0))
+    return np.concatenate([[likelihood], slope, curvature.ravel()])
+
+
+def fit_position_bias(cells: DataFrame, max_steps: int = 100, tol: float = 1e-9) -> DataFrame:
+    """Maximum-likelihood values of ``P(tap) = slot value * offer value`` from the cells
+    ``position, value_prop, n, tapped``: ``kind`` (``position`` or ``offer``), ``name``, ``value``.
+
+    The first slot's value is 1 and all others lie between 0 and 1.  A slot or an offer that was
+    never tapped has the value 0, where its likelihood is highest.  For given slot values each offer
+    is solved on its own, in Spark; only the few slot values are improved on the driver, by Newton
+    steps on a concave function.  Raises if they have not settled after ``max_steps``.
     """
-    slots = sorted({c[0] for c in cells})
-    offers = sorted({c[1] for c in cells})
-    si = {s: i for i, s in enumerate(slots)}
-    oi = {o: i for i, o in enumerate(offers)}
-    n = np.zeros((len(slots), len(offers)))
-    t = np.zeros_like(n)
-    for s, o, cnt, hit in cells:
-        n[si[s], oi[o]] += cnt
-        t[si[s], oi[o]] += hit
-    theta = np.full(len(slots), 0.5)
-    alpha = np.full(len(offers), 0.5)
-    fixed = si.get(0)
-    if fixed is not None:
-        theta[fixed] = 1.0
-    n_slot, n_offer = n.sum(axis=1), n.sum(axis=0)
-    miss = n - t
-    for _ in range(max_iter):
-        ta = np.outer(theta, alpha)
-        denom = np.where(1 - ta > 0, 1 - ta, 1.0)
-        new_theta = (t + miss * np.outer(theta, 1 - alpha) / denom).sum(axis=1) / np.where(n_slot > 0, n_slot, 1)
-        new_alpha = (t + miss * np.outer(1 - theta, alpha) / denom).sum(axis=0) / np.where(n_offer > 0, n_offer, 1)
-        if fixed is not None:
-            new_theta[fixed] = 1.0
-        step = max(np.max(np.abs(new_theta - theta)), np.max(np.abs(new_alpha - alpha)))
-        theta, alpha = new_theta, new_alpha
-        if step < tol:
+    spark = cells.sparkSession
+    slots = [(r.position, r.tapped) for r in cells.groupBy("position").agg(F.sum("tapped").alias("tapped")).orderBy("position").collect()]
+    if not slots:
+        return spark.createDataFrame([], "kind string, name string, value double")
+
+    def per_slot(count: str):
+        return F.array(*[F.sum(F.when(F.col("position") == s, F.col(count)).otherwise(0)).cast("double") for s, _ in slots])
+
+    offers = cells.groupBy("value_prop").agg(per_slot("n").alias("shown"), per_slot("tapped").alias("tapped")).checkpoint()
+
+    def terms(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def sums(batches):
+            for b in batches:
+                if len(b):
+                    values = _fit_terms(theta, np.stack(b["shown"]), np.stack(b["tapped"]))
+                    yield pd.DataFrame({"i": np.arange(len(values)), "x": values})
+
+        rows = offers.mapInPandas(sums, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").collect()
+        x = np.array([r.x for r in rows])
+        return x[0], x[1 : len(theta) + 1], x[len(theta) + 1 :].reshape(len(theta), -1)
+
+    theta = np.array([1.0 if i == 0 else 0.5 * (tapped > 0) for i, (_, tapped) in enumerate(slots)])
+    open_slots = np.flatnonzero((theta > 0) & (np.arange(len(theta)) > 0))
+    settled = not len(open_slots)
+    if not settled:
+        likelihood, slope, curvature = terms(theta)
+    for _ in range(max_steps):
+        if settled:
             break
-    return {s: float(theta[si[s]]) for s in slots}, {o: float(alpha[oi[o]]) for o in offers}
-
-
-def position_bias(prints: DataFrame, taps: DataFrame, max_cells: int = 1_000_000) -> DataFrame:
-    """One row per parameter of the position-based tap model: ``kind`` (``position`` or
-    ``offer``), ``name`` and ``value``.
-
-    The tap matching and counting are distributed; the fit runs on the contingency table,
-    whose size is bounded by slots times offers and checked against ``max_cells``.
-    """
-    spark = prints.sparkSession
-    cells_df = examination_cells(prints, taps)
-    n_cells = cells_df.count()
-    if n_cells > max_cells:
-        raise ValueError(f"{n_cells} slot/offer cells exceed the bound of {max_cells}")
-    cells = [(r.position, r.value_prop, r.n, r.tapped) for r in cells_df.collect()]
-    theta, alpha = fit_position_bias(cells)
-    rows = [("position", str(s), v) for s, v in theta.items()] + [("offer", o, v) for o, v in alpha.items()]
-    return spark.createDataFrame(rows, "kind string, name string, value double")
+        inner = [i for i in open_slots if theta[i] < 1 or slope[i] < 0]
+        step = np.zeros(len(theta))
+        if inner:
+            step[inner] = np.linalg.lstsq(-curvature[np.ix_(inner, inner)], slope[inner], rcond=None)[0]
+        size = 1.0
+        while True:
+            new = np.minimum(theta * np.exp(np.clip(size * step, -2, 2)), 1.0)
+            settled = np.abs(new - theta).max() <= tol * theta[theta > 0].min()
+            if settled:
+                break
+            after = terms(new)
+            if after[0] >= likelihood:
+                theta, (likelihood, slope, curvature) = new, after
+                break
+            size /= 2
+    if not settled:
+        raise RuntimeError(f"the slot values have not settled after {max_steps} steps")
+
+    def offer_rows(batches):
+        for b in batches:
+            if len(b):
+                values = _offer_values(theta, np.stack(b["shown"]), np.stack(b["tapped"]))
+                yield pd.DataFrame({"kind": "offer", "name": b["value_prop"], "value": values})
+
+    schema = "kind string, name string, value double"
+    rows = [("position", str(s), float(v)) for (s, _), v in zip(slots, theta)]
+    return spark.createDataFrame(rows, schema).union(offers.mapInPandas(offer_rows, schema))
+
+
+def position_bias(prints: DataFrame, taps: DataFrame) -> DataFrame:
+    """One row per parameter of the position-based tap model (see ``fit_position_bias``)."""
+    return fit_position_bias(examination_cells(prints, taps))
 
 
 def position_bias_loglik_gradient(cells, theta: dict, alpha: dict) -> float:

@@ -82,21 +82,34 @@ def test_position_bias_is_stationary(spark, sf01):
     theta = {int(r.name): r.value for r in rows if r.kind == "position"}
     alpha = {r.name: r.value for r in rows if r.kind == "offer"}
     assert theta[0] == 1.0
-    assert all(0 < v <= 1 for v in list(theta.values()) + [a for a in alpha.values() if a > 0])
+    tapped = {c[1] for c in cells if c[3] > 0}
+    assert all(0 < v <= 1 for v in theta.values())
+    assert all(0 < v <= 1 if offer in tapped else v == 0 for offer, v in alpha.items())
     n_total = sum(c[2] for c in cells)
     assert models.position_bias_loglik_gradient(cells, theta, alpha) <= 1e-4 * n_total
 
 
-def test_fit_position_bias_recovers_known_parameters():
+CELLS = "position long, value_prop string, n long, tapped long"
+
+
+def test_fit_position_bias_recovers_known_parameters(spark):
     # Made-up parameters; expected counts are generated exactly from them.
-    theta = {0: 1.0, 1: 0.6, 2: 0.3}
-    alpha = {"a": 0.5, "b": 0.2, "c": 0.8}
+    theta = {0: 1.0, 1: 0.6, 2: 0.3, 3: 1.0, 4: 0.0}
+    alpha = {"a": 0.5, "b": 0.2, "c": 0.8, "never tapped": 0.0}
     cells = [(s, o, 100000, int(round(100000 * theta[s] * alpha[o]))) for s in theta for o in alpha]
-    got_theta, got_alpha = models.fit_position_bias(cells)
+    got = {(r.kind, r.name): r.value for r in models.fit_position_bias(spark.createDataFrame(cells, CELLS)).collect()}
+    assert len(got) == len(theta) + len(alpha)
     for s in theta:
-        assert abs(got_theta[s] - theta[s]) <= 1e-3 * theta[s]
+        assert abs(got["position", str(s)] - theta[s]) <= 1e-3 * theta[s]
     for o in alpha:
-        assert abs(got_alpha[o] - alpha[o]) <= 1e-3 * alpha[o]
+        assert abs(got["offer", o] - alpha[o]) <= 1e-3 * alpha[o]
+
+
+def test_fit_position_bias_says_when_it_has_not_settled(spark):
+    cells = spark.createDataFrame([(0, "a", 10, 5), (1, "a", 10, 1)], CELLS)
+    with pytest.raises(RuntimeError):
+        models.fit_position_bias(cells, max_steps=1)
+    assert models.fit_position_bias(cells.limit(0)).count() == 0
 
 
 def test_offer_affinity_ranks_untapped_shown_offers(spark, odd_dir):
