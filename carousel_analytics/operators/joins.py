@@ -4,8 +4,8 @@ Both joins multiply rows on purpose: a pay with ``k`` same-day taps forms ``k``
 print with ``n`` same-day taps yields ``max(n, 1)`` rows.  Joining raw rows would shuffle
 every duplicate and put a hot key's whole fan-out into one join task.  Instead both sides
 are first reduced to one row per distinct key (with a multiplicity), joined, and only then
-expanded back to rows with ``explode`` in the task that already holds them.  The result is
-the same multiset; the shuffled data is the distinct keys.
+expanded back to rows with ``explode``, in chunks that are dealt over all tasks first.  The result
+is the same multiset; the shuffled data is the distinct keys.
 """
 
 from __future__ import annotations
@@ -21,23 +21,24 @@ from carousel_analytics.windows import FeatureWindows
 LABEL_KEYS = ["user_id", "value_prop", "position", "day"]
 
 
-# Largest number of copies expanded from one array; a row with more copies is expanded in
-# several chunks so no single value holds an array proportional to a hot key's size.
-COPY_CHUNK = 1 << 20
+# Largest number of copies expanded from one array; a row with more copies is expanded in several
+# chunks, each in the task it is dealt to, so a hot key's rows come from many tasks.
+COPY_CHUNK = 1 << 12
 
 
 def replicate(df: DataFrame, copies: str, index_col: str | None = None) -> DataFrame:
     """Each row repeated ``copies`` times (a positive count column, then dropped).
 
     The copies are produced chunk by chunk (at most ``COPY_CHUNK`` per generated array), so
-    memory per row stays bounded however large the count.  ``index_col`` keeps the copy
+    memory per row stays bounded however large the count.  Rows and chunks are dealt over the tasks
+    by all their columns, as a join leaves all rows of a key in one task.  ``index_col`` keeps the copy
     number (1 .. count).
     """
     n = F.col(copies).cast("long")
     chunk = F.lit(COPY_CHUNK).cast("long")
     chunked = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
-    )
+    ).repartition(*df.columns, "_chunk")
     size = F.least(chunk, n - F.col("_chunk") * chunk)
     out = chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
     if index_col:

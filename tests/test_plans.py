@@ -69,3 +69,22 @@ def test_sql_text_plan_pushes_the_bound_pivot_to_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(pay_date,2025-03-04)" in plan
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert banned not in plan
+
+
+def test_rows_of_one_hot_key_come_from_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from carousel_analytics.operators.joins import replicate
+
+    hot = spark.createDataFrame([(1, "a", 40_000), (2, "b", 3)], "user_id long, value_prop string, n long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = replicate(hot, "n", "copy").groupBy("user_id", F.spark_partition_id().alias("task")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("copy").alias("copies")
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    own = [t.n for t in tasks if t.user_id == 1]
+    assert sum(own) == sum(t.copies for t in tasks if t.user_id == 1) == 40_000
+    assert len(own) > 2 and max(own) < 30_000
+    assert sum(t.n for t in tasks if t.user_id == 2) == 3
