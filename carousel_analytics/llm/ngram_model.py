@@ -34,7 +34,6 @@ from carousel_analytics.llm.storage import table
 
 ORDER = 3
 DISCOUNT = 0.75
-MIN_CONTEXT = 2  # a triple is stored if both of its pairs were seen this often
 SEGMENT_TOKENS = 4_000_000  # of the training texts for each segment, about
 SLICE_WORDS = 400_000  # that a task works on at a time
 STEP = 1 / 4000  # of the stored logarithms
@@ -250,9 +249,7 @@ def _count(model: Model, width: int):
             elif len(model.levels) == 1:
                 parents, successors = t.word[t.paired - 1], t.word[t.paired]
             else:
-                seen = _of_node(model.levels[1], "count", t.pair[t.tripled]) >= MIN_CONTEXT
-                seen &= _of_node(model.levels[1], "count", t.pair[t.tripled - 1]) >= MIN_CONTEXT
-                parents, successors = t.pair[t.tripled - 1][seen], t.relative[seen]
+                parents, successors = t.pair[t.tripled - 1], t.relative
             if successors is None:
                 keys, n = np.unique(parents, return_counts=True)
                 second = np.zeros(len(keys), np.uint32)
@@ -265,7 +262,7 @@ def _count(model: Model, width: int):
             rows = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 gaps = np.diff(keys[a:b], prepend=np.uint64(0))
-                rows.append((int(segment[a]), gaps.tobytes() if successors is None else _thin(gaps), second[a:b].tobytes(), n[a:b].astype(np.uint32).tobytes()))
+                rows.append((int(segment[a]), gaps.tobytes() if successors is None else _thin(gaps), _planes(second[a:b]), _planes(n[a:b])))
             columns = list(zip(*rows)) or [()] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], ["segment", "gaps", "second", "n"])
@@ -275,19 +272,28 @@ def _count(model: Model, width: int):
 
 def _thin(gaps: np.ndarray) -> bytes:
     """Gaps in 32 bits each; the first, which can be larger, stands before them in full."""
-    return gaps[:1].tobytes() + gaps[1:].astype(np.uint32).tobytes()
+    return gaps[:1].tobytes() + _planes(gaps[1:])
 
 
 def _thick(data: bytes) -> np.ndarray:
-    return np.cumsum(np.concatenate([np.frombuffer(data[:8], np.uint64), np.frombuffer(data[8:], np.uint32)]), dtype=np.uint64)
+    return np.cumsum(np.concatenate([np.frombuffer(data[:8], np.uint64), _numbers(data[8:])]), dtype=np.uint64)
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, all lowest bytes first: the others are mostly zero and compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _summed(rows: pd.DataFrame, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The blocks of a segment added up: sorted parents, successors and counts."""
     read = (lambda x: np.cumsum(np.frombuffer(x, np.uint64), dtype=np.uint64)) if words else _thick
     keys = np.concatenate([read(x) for x in rows["gaps"]])
-    second = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["second"]])
-    n = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["n"]])
+    second = np.concatenate([_numbers(x) for x in rows["second"]])
+    n = np.concatenate([_numbers(x) for x in rows["n"]])
     whole = keys if words else (keys << np.uint64(32)) | second
     order = np.argsort(whole, kind="stable")
     whole, n = whole[order], n[order].astype(np.int64)
@@ -308,7 +314,9 @@ def _write_segment(model: Model, width: int, folder: str):
     def write(rows: pd.DataFrame) -> pd.DataFrame:
         number = int(rows["segment"].iloc[0])
         parent, successor, n = _summed(rows, not model.levels)
-        arrays = {"successor": successor.astype(np.uint64 if not model.levels else np.uint32), "count": n.astype(np.uint32)}
+        arrays = {"successor": successor.astype(np.min_scalar_type(int(successor.max())) if model.levels else np.uint64)}
+        if len(model.levels) < ORDER - 1:  # the last level is no context of another
+            arrays["count"] = n.astype(np.uint32)
         if model.levels:
             parents = min(width, model.levels[-1].n - number * width)
             own = parent - number * width

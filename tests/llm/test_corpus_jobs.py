@@ -209,6 +209,13 @@ def test_model_prefers_texts_like_those_it_has_seen(spark):
     assert scores["n_tokens"].tolist() == [61, 61, 61] and scores["n_known"].tolist() == [61, 61, 1]
 
 
+def test_model_keeps_triples_that_were_seen_once(spark):
+    texts = ["ba de fi", "ba de go", "ku de fi", "ku de go", "lam mer nos"]
+    model = ngram_model.train(documents(spark, texts).select("doc_id", "text"))
+    lines = [[*t.split(), "\n"] for t in texts]
+    assert model.levels[2].n == len({x for w in lines for x in zip(w, w[1:], w[2:])})
+
+
 # --- benchmark passages
 
 
