@@ -157,6 +157,30 @@ def test_smallest_capacity_matches_all_partitions():
         assert capacity == best and max(sum(sizes[a:b]) for a, b in zip(even, even[1:])) <= best and even[-1] == len(sizes)
 
 
+def test_cuts_are_the_smallest_with_few_cells_beside_a_heavy_group():
+    for seed, heavy in ((1, [0.03]), (2, [0.2, 0.024]), (3, []), (4, [0.025] * 12)):
+        make = np.random.default_rng(seed)
+        places = np.unique(make.integers(0, 1 << 62, 300_000))
+        sizes = make.integers(20, 5000, len(places))
+        at = make.choice(len(places), len(heavy), replace=False)
+        sizes[at] = (np.array(heavy) * sizes.sum()).astype(np.int64)
+        ends, counted = np.cumsum(sizes), []
+
+        def sizes_of(edges, wanted):
+            cells = np.searchsorted(edges, places, "right") - 1
+            total, n = np.bincount(cells, sizes, len(edges)), np.bincount(cells, minlength=len(edges))
+            counted.append(int(wanted.sum()))
+            return {k: (int(total[k]), int(n[k])) for k in np.flatnonzero(wanted & (n > 0))}
+
+        cuts = sharding.search_cuts(sizes_of, places[sizes > sizes.sum() // sharding.CELLS], 40)
+        filled = np.diff(np.concatenate([[0], ends])[np.append(np.searchsorted(places, cuts), len(places))], prepend=0)
+        capacity = sharding.smallest_capacity(ends, 40)
+        assert filled.max() == capacity
+        whole = sharding.even_cuts(ends, 40, capacity)
+        assert (np.searchsorted(places, cuts) == whole[:-1]).all()
+        assert sum(counted) < 50_000 and len(counted) < 25
+
+
 def test_shards_hold_every_document_once(spark):
     texts = [prose(k % 150, 20 + k % 40) for k in range(400)] + [None, ""]
     rows = sharding.assign(documents(spark, texts), 7).collect()
