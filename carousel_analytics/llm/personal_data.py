@@ -7,7 +7,8 @@ Every run of words with a digit or an @ is an instance, and the patterns it occu
 it to a bipartite graph of patterns and instances.  Scores are passed back and forth over that
 graph: a pattern is as good as the instances it introduces, an instance as good as the patterns
 that introduce it.  Instances that end above the threshold behind a trusted pattern are new
-finds of the kind that the pattern introduces.
+finds of the kind that the pattern introduces.  They are found wherever they stand, and are seeds
+of further patterns.
 
 Offsets count characters (code points) from 0, and ends are exclusive.  A null or empty text
 has no finds.  Only DataFrame functions are used.  The texts are read once and never shuffled:
@@ -36,6 +37,8 @@ INSTANCE = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 
 MIN_SEEDS = 5  # different seeds that a pattern must introduce
 MIN_SCORE = 0.8
+MIN_CHARS = 5  # letters and digits of an identifier; years and small numbers have fewer
+MIN_SHARE = 0.05  # of the patterns before an identifier that must be trusted
 ROUNDS = 4
 
 
@@ -124,38 +127,81 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return df.select("doc_id", *KINDS, F.transform("runs", instance).alias("instances"))
 
 
-def trusted_patterns(found: DataFrame) -> DataFrame:
-    """(pattern, kind, instance) of the instances that the graph's scores make identifiers.
-
-    Seeds keep the score 1.  Each round gives a pattern the mean score of its instances, with one
-    doubtful instance added so that rare patterns stay low, and an instance the score of its best
-    pattern.
-    """
-    links = (
+def _links(found: DataFrame) -> DataFrame:
+    """(pattern, instance, kind, chars, letters): the distinct pairs, and what the instance looks like."""
+    return (
         found.select(F.explode("instances").alias("i"))
         .select("i.*")
         .filter("pattern != ''")
         .groupBy("pattern", "instance")
         .agg(F.max("kind").alias("kind"))
+        .withColumn("chars", F.char_length(F.regexp_replace("instance", r"[^\p{L}\p{N}]", "")))
+        .withColumn("letters", F.col("instance").rlike(r"\p{L}"))
     )
-    links = stored(links, "pattern-links")
+
+
+def _graph(links: DataFrame) -> DataFrame:
+    """(pattern, instance, introduces, known, alike) of the patterns that introduce enough seeds.
+
+    An instance is like a pattern's seeds if it has about their length, and letters if they do.
+    """
+    looks = [F.min("chars").alias("shortest"), F.max("chars").alias("longest"), F.max("letters").alias("some"), F.min("letters").alias("all")]
     seeded = (
-        links.groupBy("pattern", "kind")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("kind").isNotNull() & (F.col("n") >= MIN_SEEDS))
+        links.filter("kind IS NOT NULL")
+        .groupBy("pattern", "kind")
+        .agg(F.count(F.lit(1)).alias("n"), *looks)
+        .filter(F.col("n") >= MIN_SEEDS)
         .groupBy("pattern")
-        .agg(F.max_by("kind", "n").alias("introduces"))
+        .agg(F.max(F.struct("n", "kind", "shortest", "longest", "some", "all")).alias("seeds"))
+    )
+    length = F.col("chars").between(F.greatest(F.lit(MIN_CHARS), F.col("seeds.shortest") / 2), F.col("seeds.longest") * 2)
+    alike = length & F.when(F.col("letters"), F.col("seeds.some")).otherwise(~F.col("seeds.all"))
+    return links.join(seeded, "pattern").select(
+        "pattern", "instance", F.col("seeds.kind").alias("introduces"), F.col("kind").isNotNull().alias("known"), alike.alias("alike")
     )
-    graph = links.join(seeded, "pattern").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.5))
+
+
+def _trust(graph: DataFrame) -> DataFrame:
+    """(pattern, trust) of each pattern.
+
+    Seeds keep the score 1.  Each round gives a pattern the mean score of its instances, with one
+    doubtful instance added so that rare patterns stay low, and an instance the score of its best
+    pattern.
+    """
+    graph = graph.withColumn("score", F.when(F.col("known"), 1.0).otherwise(0.5))
     for _ in range(ROUNDS):
         graph = stored(graph, "pattern-scores")
         trust = graph.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
         best = graph.select("pattern", "instance").join(trust, "pattern").groupBy("instance").agg(F.max("trust").alias("best"))
-        score = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("best"))
+        score = F.when(F.col("known"), 1.0).otherwise(F.col("best"))
         graph = graph.drop("score").join(best, "instance").withColumn("score", score).drop("best")
-    return graph.filter(F.col("kind").isNull() & (F.col("score") >= MIN_SCORE)).select(
-        "pattern", "instance", F.col("introduces").alias("found_kind")
-    )
+    return trust
+
+
+def context_finds(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(instance, found_kind) of identifiers wherever they stand, and (pattern, instance, found_kind).
+
+    Instances behind a trusted pattern are finds.  Those that look like its seeds are identifiers
+    in any place, unless they mostly stand behind other words, as common numbers do.  They are
+    seeds in their turn, and the search goes on until it brings no more of them.  All other finds
+    count only behind the trusted pattern.
+    """
+    links = stored(_links(found), "pattern-links")
+    everywhere = links.select("instance", F.col("kind").alias("found_kind")).limit(0)
+    while True:
+        graph = stored(_graph(links), "pattern-graph")
+        trust = _trust(graph).filter(F.col("trust") >= MIN_SCORE)
+        behind = stored(graph.filter("NOT known").join(trust, "pattern"), "trusted-instances")
+        best = F.max(F.struct("trust", "introduces"))["introduces"]
+        new = behind.filter("alike").groupBy("instance").agg(best.alias("found_kind"), F.count(F.lit(1)).alias("n"))
+        patterns = links.join(new, "instance").groupBy("instance", "found_kind", "n").agg(F.count(F.lit(1)).alias("patterns"))
+        new = patterns.filter(F.col("n") >= MIN_SHARE * F.col("patterns")).select("instance", "found_kind")
+        new = stored(new, "new-identifiers")
+        if new.isEmpty():
+            return everywhere, behind.select("pattern", "instance", F.col("introduces").alias("found_kind"))
+        everywhere = everywhere.union(new)
+        links = links.join(new, "instance", "left").withColumn("kind", F.coalesce("kind", "found_kind")).drop("found_kind")
+        links = stored(links, "pattern-links")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -164,11 +210,17 @@ def find(docs: DataFrame) -> DataFrame:
     One row for each document; more is an array of (kind, start, end), empty if there are none.
     """
     found = stored(occurrences(docs), "personal-data")
-    new = (
+    everywhere, behind = context_finds(found)
+    others = (
         found.select("doc_id", F.explode("instances").alias("i"))
-        .filter("i.kind IS NULL AND i.pattern != ''")
+        .filter("i.kind IS NULL")
         .select("doc_id", "i.pattern", "i.instance", "i.start", "i.end")
-        .join(trusted_patterns(found), ["pattern", "instance"])
+    )
+    columns = ["doc_id", "found_kind", "start", "end"]
+    new = (
+        others.join(everywhere, "instance")
+        .select(*columns)
+        .union(others.join(behind, ["pattern", "instance"]).select(*columns))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct(F.col("found_kind").alias("kind"), "start", "end"))).alias("more"))
     )

@@ -131,6 +131,16 @@ def test_context_finds_unusual_identifiers(spark):
     assert not found[13].more
 
 
+def test_finds_count_everywhere_and_lead_to_further_patterns(spark):
+    texts = [f"{prose(k, 5)} please write to user{k}@ex.org soon" for k in range(12)]
+    texts += [f"so please write to 5anna{k}(at)ex soon" for k in range(6)] + [f"then kindly ask 5anna{k}(at)ex now" for k in range(6)]
+    texts += ["5anna0(at)ex", "then kindly ask 7otto(at)ex now", "the 7otto(at)ex"]
+    found = by_id(personal_data.find(documents(spark, texts)))
+    assert [[texts[k][s.start : s.end] for s in found[k].more] for k in range(18, 27)] == [
+        *[[f"5anna{k}(at)ex"] for k in range(6)], ["5anna0(at)ex"], ["7otto(at)ex"], ["7otto(at)ex"]
+    ]
+
+
 # --- licence notices
 
 
