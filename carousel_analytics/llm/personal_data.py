@@ -6,7 +6,7 @@ identifiers written in other ways.  Seeds induce lexical patterns: the two words
 Every run of words with a digit or an @ is an instance, and the patterns it occurs behind link
 it to a bipartite graph of patterns and instances.  Scores are passed back and forth over that
 graph: a pattern is as good as the instances it introduces, an instance as good as the patterns
-that introduce it.  Instances that end above the threshold behind a trusted pattern are new
+that introduce it.  Instances that look unlike a pattern's seeds speak against it.  Instances that end above the threshold behind a trusted pattern are new
 finds of the kind that the pattern introduces.  They are found wherever they stand, and are seeds
 of further patterns.
 
@@ -39,7 +39,7 @@ MIN_SEEDS = 5  # different seeds that a pattern must introduce
 MIN_SCORE = 0.8
 MIN_CHARS = 5  # letters and digits of an identifier; years and small numbers have fewer
 MIN_SHARE = 0.05  # of the patterns before an identifier that must be trusted
-ROUNDS = 4
+SETTLED = 0.001  # change of a score that no longer counts
 
 
 def places(text: Column, pattern: str) -> Column:
@@ -162,20 +162,31 @@ def _graph(links: DataFrame) -> DataFrame:
 
 
 def _trust(graph: DataFrame) -> DataFrame:
-    """(pattern, trust) of each pattern.
+    """(pattern, trust) of each pattern, when the scores have settled.
 
-    Seeds keep the score 1.  Each round gives a pattern the mean score of its instances, with one
-    doubtful instance added so that rare patterns stay low, and an instance the score of its best
-    pattern.
+    A pattern's trust is the mean score of its instances, with one doubtful instance added so that
+    rare patterns stay low.  Seeds have the score 1, instances that do not look like them 0, and all
+    others the trust of their best pattern.  An instance whose best pattern is this one leaves the
+    mean as it is, so only those that a better pattern introduces have to be passed on.
     """
-    graph = graph.withColumn("score", F.when(F.col("known"), 1.0).otherwise(0.5))
-    for _ in range(ROUNDS):
-        graph = stored(graph, "pattern-scores")
-        trust = graph.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
-        best = graph.select("pattern", "instance").join(trust, "pattern").groupBy("instance").agg(F.max("trust").alias("best"))
-        score = F.when(F.col("known"), 1.0).otherwise(F.col("best"))
-        graph = graph.drop("score").join(best, "instance").withColumn("score", score).drop("best")
-    return trust
+    trust = graph.groupBy("pattern").agg(
+        F.count_if("known").alias("seeds"), F.count_if(~F.col("known") & ~F.col("alike")).alias("against")
+    )
+    trust = stored(trust.withColumn("trust", F.col("seeds") / (F.col("seeds") + F.col("against") + 1)), "pattern-trust")
+    unseen = graph.filter("alike AND NOT known").select("pattern", "instance")
+    several = unseen.groupBy("instance").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("instance")
+    shared = stored(unseen.join(several, "instance"), "shared-instances")
+    while True:
+        now = shared.join(trust.select("pattern", "trust"), "pattern")
+        best = now.groupBy("instance").agg(F.max("trust").alias("best"))
+        helped = now.join(best, "instance").filter("best > trust").groupBy("pattern")
+        helped = helped.agg(F.sum("best").alias("help"), F.count(F.lit(1)).alias("n"))
+        mean = (F.col("seeds") + F.coalesce("help", F.lit(0.0))) / (F.col("seeds") + F.col("against") + 1 + F.coalesce("n", F.lit(0)))
+        new = trust.withColumnRenamed("trust", "before").join(helped, "pattern", "left").withColumn("trust", mean)
+        new = stored(new.select("pattern", "seeds", "against", "before", "trust"), "pattern-trust")
+        if new.filter(F.col("trust") - F.col("before") > SETTLED).isEmpty():
+            return new.select("pattern", "trust")
+        trust = new.drop("before")
 
 
 def context_finds(found: DataFrame) -> tuple[DataFrame, DataFrame]:

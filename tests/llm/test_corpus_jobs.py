@@ -141,6 +141,13 @@ def test_finds_count_everywhere_and_lead_to_further_patterns(spark):
     ]
 
 
+def test_scores_settle_and_unlike_instances_speak_against_a_pattern(spark):
+    texts = [f"please write to user{k}@ex.org soon" for k in range(20)] + [f"please write to 5anna{k}(at)ex soon" for k in range(100)]
+    texts += [f"it costs about +1 555 123 45{k} now" for k in range(10, 16)] + [f"it costs about {k} now" for k in range(10, 20)]
+    found = by_id(personal_data.find(documents(spark, texts)))
+    assert [len(found[k].more) for k in range(len(texts))] == [0] * 20 + [1] * 100 + [0] * 16
+
+
 # --- licence notices
 
 
