@@ -28,6 +28,9 @@ from carousel_analytics.llm.storage import table
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
+#: White space other than one space: signatures and keywords take each run of it for a space.
+SPACES = r" [ \t\r\n]++|[\t\r\n][ \t\r\n]*+"
+
 #: Phrases counted word by word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -114,7 +117,7 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
     rules.append(("copyright", r"copyright (?:\(c\) |© )?[0-9]{4}", "copyright", 1, 0.4))
     rules.append(("rights reserved", "(?:all|some) rights reserved", "reserved", 1, 0.4))
     # A space stands for any white space, an optional one for none as well.
-    spaced = lambda p: re.sub(r" (\??)", lambda m: r"[ \t\n]*" if m[1] else r"[ \t\n]+", p)
+    spaced = lambda p: re.sub(r" (\??)", lambda m: r"[ \t\r\n]*" if m[1] else r"[ \t\r\n]+", p)
     return [(k, rf"(?i)(?<!{WORD}){spaced(p)}(?!{WORD})", n, i, c) for k, p, n, i, c in rules]
 
 
@@ -130,7 +133,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     """(row, body, plain, n_words, n_base, first_word, last_word, base_labels array) of each document."""
     df = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs["text"], F.lit("")).alias("body"))
     df = df.withColumn("n_words", _n_words(F.col("body")))
-    df = df.withColumn("plain", F.replace(F.lower("body"), F.lit("\n"), F.lit(" ")))
+    df = df.withColumn("plain", F.regexp_replace(F.lower("body"), SPACES, " "))
     for k, phrase in enumerate(PHRASES):
         found = F.contains("plain", F.lit(phrase.split(" ")[-2])) & F.col("body").rlike(_phrase(phrase))
         df = df.withColumn(f"rest{k}", F.when(found, F.split("body", _phrase(phrase), -1)))

@@ -159,6 +159,12 @@ def test_license_detections_keep_the_outermost(spark):
     assert [r.score for r in rows[3:]] == [0.0, 0.0]
 
 
+def test_license_names_may_run_over_indented_lines(spark):
+    texts = ["MIT\n    License", "GNU General\t \n  Public\r\n License, version 3", "released under Creative  Commons\n\tAttribution 4.0"]
+    rows = license_scan.scan(documents(spark, texts)).orderBy("row.doc_id").collect()
+    assert [r.labels for r in rows] == ["mit", "gpl,gpl-3.0", "cc-by-4.0"]
+
+
 # --- shards
 
 
