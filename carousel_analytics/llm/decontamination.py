@@ -7,6 +7,9 @@ bands that overlap by half finds every such region, and all others are passed ov
 that reach the bound are confirmed by an alignment that stays within the band.
 
 Only letters and digits count, in lower case, so layout, punctuation and case make no difference.
+Short passages may have fewer edits, so that at least one shared q-gram is left to find them by;
+those of fewer than two q-grams' length must stand word for word.  Passages shorter than a q-gram
+cannot be searched for and are named in the log.
 
 The benchmark is sent to every task.  It is cut into parts of a fixed size, each of which is
 searched for in its own pass, so what a task holds does not grow with the benchmark.
@@ -14,6 +17,7 @@ searched for in its own pass, so what a task holds does not grow with the benchm
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,11 +31,12 @@ from carousel_analytics.llm.storage import table
 
 Q = 8
 EDITS = 0.1  # of a passage's characters
-MIN_CHARS = 50  # letters and digits of a passage; the bound is void for shorter ones
+SHORT_CHARS = 50  # letters and digits; shorter passages are searched for by themselves, as few shared q-grams are asked for
 PART_CHARS = 2_000_000  # of the benchmark in one pass
 SHIFT = np.uint32(10)  # leaves the bits of a hash that the table of known q-grams has slots for
 
 _ODD = np.uint32(0x9E3779B1)
+_LOG = logging.getLogger(__name__)
 
 
 @lru_cache(maxsize=1)
@@ -80,18 +85,26 @@ class Part:
 
 
 def _budget(length: int) -> int:
-    return int(EDITS * length)
+    """The edits that a passage may have and still share a q-gram with the text."""
+    return min(int(EDITS * length), (length - Q) // Q)
 
 
 def _bound(length: int) -> int:
     return length - Q + 1 - Q * _budget(length)
 
 
-def index(passages: list[tuple[int, str]]) -> Part | None:
-    """The searchable part, or None if no passage is long enough."""
-    kept = [(i, c) for i, c in ((i, letters(t or "")[0]) for i, t in passages) if len(c) >= MIN_CHARS]
-    if not kept:
-        return None
+def index(passages: list[tuple[int, str]]) -> list[Part]:
+    """The searchable parts: one of the long and one of the short passages, where there are any."""
+    read = [(i, letters(t or "")[0]) for i, t in passages]
+    unfit = [i for i, c in read if len(c) < Q]
+    if unfit:
+        _LOG.warning("%d benchmark items have fewer than %d letters and digits and are not searched for: %s", len(unfit), Q, unfit)
+    long = [(i, c) for i, c in read if len(c) >= SHORT_CHARS]
+    short = [(i, c) for i, c in read if Q <= len(c) < SHORT_CHARS]
+    return [_part(kept) for kept in (long, short) if kept]
+
+
+def _part(kept: list[tuple[int, np.ndarray]]) -> Part:
     ids, codes = [i for i, _ in kept], [c for _, c in kept]
     hashes = [grams(c) for c in codes]
     passage = np.repeat(np.arange(len(codes)), [len(h) for h in hashes])
@@ -121,12 +134,16 @@ def edits_within(passage: np.ndarray, region: np.ndarray, most: int) -> int | No
     return int(row.min())
 
 
-def search(part: Part, text: str) -> list[tuple[int, int, int, int]]:
+def search(parts: list[Part], text: str) -> list[tuple[int, int, int, int]]:
     """(passage id, start, end, edits) of each passage that the text holds, at its best place."""
     codes, places = letters(text)
-    if len(codes) < MIN_CHARS * (1 - EDITS):
+    if len(codes) < Q:
         return []
     hashes = grams(codes)
+    return [hit for part in parts for hit in _search_part(part, codes, places, hashes)]
+
+
+def _search_part(part: Part, codes: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int, int, int]]:
     at = np.flatnonzero(part.slots[hashes >> SHIFT])
     # A hit counts only among as many others as the easiest passage asks for, within its reach.
     least, reach = int(part.bounds.min()), int(part.longest * (1 + EDITS)) + 1
@@ -186,10 +203,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names = [field.split(" ")[0] for field in schema.split(", ")]
     found = spark.createDataFrame([], schema)
     for passages in benchmark_parts(benchmark):
-        part = index(passages)
-        if part is None:
+        parts = index(passages)
+        if not parts:
             continue
-        sent = spark.sparkContext.broadcast(part)
+        sent = spark.sparkContext.broadcast(parts)
 
         def scan(batches, sent=sent):
             for batch in batches:

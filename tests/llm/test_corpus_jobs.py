@@ -276,6 +276,15 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert {r.item_id: r.edits for r in found} == {0: 0, 1: 3}
 
 
+def test_short_passages_are_found_with_fewer_edits(spark, caplog):
+    short = {0: "Who was Nofi?", 1: "Where did Mernos go in spring?", 2: "Why is it so?", 3: "Who?"}
+    benchmark = spark.createDataFrame(list(short.items()), "item_id long, text string")
+    texts = [f"{prose(k, 60)} {short[k]} {prose(k + 9, 60)}" for k in range(4)] + ["where did Mernas go in spring", "who was Nefi", "Who was Nofi"]
+    found = decontamination.find_passages(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (1, 1, 0), (2, 2, 0), (4, 1, 1), (6, 0, 0)}
+    assert "1 benchmark items" in caplog.text and "[3]" in caplog.text
+
+
 # --- main text
 
 
