@@ -28,6 +28,8 @@ BLOCKS = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of the page's reading text.
 SILENT = set("script style noscript template head title svg math iframe object select option button textarea canvas audio video".split())
+#: Elements that a page's head can hold; any other one, or text, ends a head that was left open.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 #: What an ancestor says about a block, in log odds of content.
@@ -71,6 +73,8 @@ class _Reader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         if tag in BLOCKS:
             self.end_block()
         if tag == "br":
@@ -115,6 +119,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.silent:
             self.parts.append(data)
             if self.links:

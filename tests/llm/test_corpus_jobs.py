@@ -301,6 +301,12 @@ def test_article_is_cut_from_its_surroundings(spark):
     assert texts == {1: "\n".join(article).replace("&amp;", "&"), 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<div>", "<span>", ""])
+def test_a_head_without_end_tag_ends_where_the_body_starts(start):
+    blocks = main_text.read_blocks(f"<html><head><title>t</title>\n<style>p {{}}</style>{start}{prose(1, 30)}")
+    assert [b.text for b in blocks] == [prose(1, 30)]
+
+
 # --- all jobs on odd and empty tables, and the pipeline
 
 
