@@ -63,6 +63,19 @@ def _null_or(t: Column, *kinds: str) -> Column:
     return t.isNull() | t.isin("VOID", *kinds)
 
 
+def with_json_value(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` plus the line's text ``_text`` and ``_v``, the JSON value that it is; NULL unless it is exactly
+    one."""
+    text = line_text(body)
+    # The parser stops after the first value.  In a list that ends with the text's own hash, any
+    # text behind the value moves or breaks the second element.
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = computed_once(df, _text=text, _list=listed, _mark=mark)
+    alone = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
+    return computed_once(parsed, _v=F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list", "_mark")
+
+
 def parse_event_lines(df: DataFrame, body: str = "body") -> DataFrame:
     """``df`` plus ``verdict, user_id, event_data, day`` for JSON lines of prints or taps.
 
@@ -77,14 +90,7 @@ def parse_event_lines(df: DataFrame, body: str = "body") -> DataFrame:
     expression would repeat the parse for every field that refers to it.
     """
     keep = df.columns
-    text = line_text(body)
-    # The parser stops after the first value.  In a list that ends with the text's own hash, any
-    # text behind the object moves or breaks the second element.
-    mark = F.xxhash64(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    parsed = computed_once(df, _text=text, _list=listed, _mark=mark)
-    alone = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
-    parsed = computed_once(parsed, _v=F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
+    parsed = with_json_value(df, body)
     v = F.col("_v")
     typed = parsed.select(
         "*",
@@ -147,14 +153,15 @@ def csv_fields_pattern(n_fields: int, delimiter: str = ",") -> str:
 
 def unquote(field: Column) -> Column:
     """A CSV field's value: outer quotes removed and doubled quotes undone."""
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def header_names(text: Column, delimiter: str = ",") -> Column:
-    """Column names of a header line, trimmed."""
-    parts = F.split(text, "\\Q" + delimiter + "\\E")
-    return F.transform(parts, lambda x: F.trim(x))
+    """Column names of a header line, trimmed; NULL if its quoting is broken.  Quoted like any other line."""
+    field, sep = f"(?:{_csv_field(delimiter)})", "\\Q" + delimiter + "\\E"
+    parts = F.regexp_extract_all(text, F.lit(f"(?:^|{sep})({field})"), 1)
+    return F.when(text.rlike(f"^{field}(?:{sep}{field})*$"), F.transform(parts, lambda x: F.trim(unquote(x))))
 
 
 def valid_header(names: Column, expected: list[str]) -> Column:

@@ -14,12 +14,9 @@ from carousel_analytics.streaming import events, landing
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """The table ``{tables_dir}/{name}.parquet`` as a file stream over its folder."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """The table ``{tables_dir}/{name}.parquet``, one file or a folder of files, as a stream."""
+    # A stream reads folders or patterns; this pattern matches the one path, whichever it is.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/{name}.parque[t]")
 
 
 def run_stream_daily_ctr(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

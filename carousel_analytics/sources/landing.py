@@ -20,6 +20,7 @@ from carousel_analytics.functions.lines import (
     line_text,
     parse_event_lines,
     parse_pay_lines,
+    with_json_value,
 )
 
 LINEAGE = ["file_name", "line_no"]
@@ -202,11 +203,9 @@ def schema_drift_report(lines: DataFrame, specs: list[SourceSpec]) -> DataFrame:
         )
         if spec.file_format == "ndjson":
             known = F.array(*[F.lit(c) for c in spec.schema.fieldNames()])
-            text = line_text("body")
-            v = F.try_parse_json(text)
-            is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-            keys = F.json_object_keys(text)
-            part = own.groupBy("landing_day").agg(
+            is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+            keys = F.json_object_keys("_text")
+            part = with_json_value(own).groupBy("landing_day").agg(
                 F.count(F.when(is_object & (F.size(F.array_except(keys, known)) > 0), 1)).alias("n_extra_fields"),
                 F.count(F.when(is_object & ~F.array_contains(keys, "event_data"), 1)).alias("n_no_event_data"),
                 F.lit(0).cast("long").alias("n_reordered_header"),
@@ -214,7 +213,7 @@ def schema_drift_report(lines: DataFrame, specs: list[SourceSpec]) -> DataFrame:
         else:
             delim = spec.delimiter or ","
             expected = F.array(*[F.lit(c) for c in schemas.PAYS_HEADER])
-            reordered = header_names(line_text("body"), delim) != expected
+            reordered = ~header_names(line_text("body"), delim).eqNullSafe(expected)
             part = own.groupBy("landing_day").agg(
                 F.lit(0).cast("long").alias("n_extra_fields"),
                 F.lit(0).cast("long").alias("n_no_event_data"),

@@ -129,3 +129,24 @@ def test_unknown_header_sets_aside_every_line(spark, tmp_path):
     verdicts = landing.validate_landing_lines(lines, [SPECS[0]]).collect()
     kinds = sorted({r.verdict for r in verdicts})
     assert kinds == ["bad_field_count", "header"]
+
+
+def test_quoted_headers_and_any_quoted_text_are_read(spark):
+    # Made-up offers with characters that other tools take for line ends.
+    offers = ["a,b", 'say "x"', "cr\rin", "nel\x85in", "ls in", "plain"]
+    quoted = ['"' + o.replace('"', '""') + '"' for o in offers]
+    texts = ['"pay_date","total", user_id ,"value_prop"', *[f'2020-11-10,"1.00",2,{q}' for q in quoted]]
+    rows = [("p.csv", i, "pays", dt.datetime(2020, 11, 11), t) for i, t in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, source string, landed_at timestamp_ntz, body string")
+    assert sorted(r.value_prop for r in landing.read_csv_lines(lines, SPECS[0]).collect()) == sorted(offers)
+    (report,) = landing.schema_drift_report(lines, SPECS[:1]).collect()
+    assert report.n_reordered_header == 0
+
+
+def test_only_lines_that_are_one_object_count_as_drifted(spark):
+    # Made-up lines; the last two hold more than one value.
+    texts = ['{"app": 1}', '{"event_data": null, "day": null}', '{"app": 1} tail', '{"app": 1}{"app": 1}']
+    rows = [("p.jsonl", i, "prints", dt.datetime(2020, 11, 11), t) for i, t in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, source string, landed_at timestamp_ntz, body string")
+    (report,) = landing.schema_drift_report(lines, SPECS[1:2]).collect()
+    assert (report.n_extra_fields, report.n_no_event_data) == (1, 1)
