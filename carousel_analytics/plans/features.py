@@ -77,24 +77,21 @@ def assemble_features(
     label: DataFrame,
     slots: DataFrame,
     offers: DataFrame,
-    extra_keys: list[str] = (),
     expand: bool = True,
 ) -> DataFrame:
     """Join compact label keys to both histories and expand to one row per output row.
 
-    ``label`` has ``extra_keys + LABEL_KEYS + n_prints, n_taps``; ``slots`` and ``offers``
-    are keyed by ``extra_keys`` plus the slot or offer keys.  With ``expand=False`` the
+    ``label`` has ``LABEL_KEYS + n_prints, n_taps``; ``slots`` and ``offers`` are keyed by the
+    slot and the offer keys.  With ``expand=False`` the
     rows stay compact and carry their multiplicity in a ``weight`` column, which lets
     summaries over the feature table avoid materialising the fan-out.
     """
-    extra = list(extra_keys)
     joined = (
-        label.join(slots, extra + SLOT_KEYS, "left")
-        .join(offers, extra + OFFER_KEYS, "left")
+        label.join(slots, SLOT_KEYS, "left")
+        .join(offers, OFFER_KEYS, "left")
         .withColumn("_n", F.col("n_prints") * F.greatest(F.col("n_taps"), F.lit(1)))
     )
     rows = joined.select(
-        *extra,
         *LABEL_KEYS,
         (F.col("n_taps") > 0).cast("long").alias("bol_tap_same_day"),
         *MEASURES,

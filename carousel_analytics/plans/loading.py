@@ -396,8 +396,11 @@ END_TO_END_DAILY_SQL = _FEATURES_OF_LINES.replace(
     "<landed>", "landed_at < TIMESTAMP '2025-04-01 04:00:00'"
 ) + CAROUSEL_FEATURES_SQL.lstrip().removeprefix("WITH ")
 
+# The good lines of all landed files as prints, taps and pays; a feature statement without its WITH follows.
+FEATURES_OF_LANDED_LINES_SQL = _FEATURES_OF_LINES.replace("<landed>", "true")
+
 # Feature rows for pivot 2025-04-15 over all landed files.
-FILES_TO_FEATURES_SQL = _FEATURES_OF_LINES.replace("<landed>", "true") + features_sql(
+FILES_TO_FEATURES_SQL = FEATURES_OF_LANDED_LINES_SQL + features_sql(
     "2025-04-15"
 ).lstrip().removeprefix("WITH ")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from carousel_analytics import schemas
 from carousel_analytics.functions.dates import in_range
+from carousel_analytics.sources.versions import StoredTable, commit, new_version, version_path
 
 WAREHOUSE_CONF = "carousel.warehouse.dir"
 
@@ -95,6 +97,21 @@ def write_day_partitioned(df: DataFrame, dest: str, date_col: str) -> None:
     )
 
 
+def store_table(
+    rows: DataFrame,
+    table: StoredTable,
+    parts: Sequence[dt.date | None] | None = None,
+    built_from: int | None = None,
+) -> None:
+    """Put rows in place of a table's partitions ``parts`` (all of them by default), with one commit.
+
+    A partition without new rows loses its earlier ones.  Other partitions stay as they are.
+    """
+    version = new_version()
+    write_day_partitioned(rows.select(table.schema.fieldNames()), version_path(table.path, version), table.part_col)
+    commit(rows.sparkSession, table.log, version, {table.path: parts}, built_from)
+
+
 def scan_table(
     spark: SparkSession,
     path: str,
