@@ -41,7 +41,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a file: mapped where the folder is mounted, read where it is a remote store."""
     files, path = fs.FileSystem.from_uri(uri)
     if isinstance(files, fs.LocalFileSystem):
-        data = np.memmap(path, np.uint8, "r")
+        data = np.asarray(np.memmap(path, np.uint8, "r"))
     else:
         with files.open_input_file(path) as source:
             data = np.frombuffer(source.read_buffer(), np.uint8)

@@ -133,6 +133,12 @@ def word_ids(level: Level, hashes: np.ndarray) -> np.ndarray:
     return ids
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and how often each stands there."""
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def children(level: Level, parents: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """The node of each successor of each parent, or -1; parents must be sorted.
 
@@ -140,8 +146,9 @@ def children(level: Level, parents: np.ndarray, successors: np.ndarray) -> np.nd
     """
     ids = np.full(len(parents), -1, np.int64)
     for k, arrays, part in _by_segment(level, parents):
-        own, wanted = parents[part] - k * level.width, successors[part]
-        low, stop = monotone_at(arrays, own), monotone_at(arrays, own + 1)
+        wanted = successors[part]
+        own, times = _runs(parents[part] - k * level.width)
+        low, stop = (np.repeat(monotone_at(arrays, own + i), times) for i in (0, 1))
         high, known = stop.copy(), arrays["successor"]
         live = np.flatnonzero(low < high)
         while len(live):
@@ -182,45 +189,75 @@ def _of_node(level: Level, name: str, nodes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _unsorted(function, level: Level, keys: np.ndarray, *more) -> np.ndarray:
-    """Applies a function that needs sorted keys, once for each distinct one."""
-    if more:
-        pairs = (keys.astype(np.uint64) << np.uint64(32)) | more[0].astype(np.uint64)
-        distinct, back = np.unique(pairs, return_inverse=True)
-        keys, second = (distinct >> np.uint64(32)).astype(np.int64), (distinct & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        return function(level, keys, second)[back]
-    distinct, back = np.unique(keys, return_inverse=True)
-    return function(level, distinct)[back]
+def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of some pairs of small numbers, in order, and the place of each pair among them."""
+    pairs, places = np.unique((first << 32) | second, return_inverse=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, places
+
+
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32  # A-Z
+
+
+def _split_words(texts: list[str | None]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The number of words in each text, and all words in a row, in lower case and each spelling once."""
+    parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+    space = SPACE[data]
+    turns = np.flatnonzero(np.diff(space, prepend=True))  # a word begins, ends, the next one begins, ...
+    begins, ends = turns[::2], turns[1::2]
+    offsets = np.append(0, np.cumsum(ends - begins))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LOWER[data[~space]])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(begins), buffers)
+    closed = np.searchsorted(ends, np.cumsum([len(p) + 1 for p in parts]) - 1, "right")
+    return np.diff(closed, prepend=0), words.dictionary_encode()
+
+
+def _hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    """The 63-bit hash of each word."""
+    _, offsets, data = words.buffers()
+    ends, data = np.frombuffer(offsets, np.int64)[: len(words) + 1].tolist(), bytes(data or b"")
+    hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(ends, ends[1:]))
+    return np.fromiter(hashes, np.uint64, len(words)) >> np.uint64(1)
 
 
 class Tokens:
-    """The words of some texts in a row, each text closed by an end, with their nodes so far."""
+    """The words of some texts in a row, each text closed by an end, with their nodes in the trie.
+
+    Few words, pairs and triples of a slice are different, so each different one is looked up once.
+    Words are numbered in the order of their hashes, which is that of their nodes; pairs and triples are
+    numbered likewise.  These numbers belong to the slice and stay small, however large the trie is.
+    """
 
     def __init__(self, model: Model, texts: list[str | None]):
-        words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
-        self.lengths = np.array([len(w) + 1 for w in words])
-        hashes = np.full(int(self.lengths.sum()), END, np.uint64)
+        n_words, coded = _split_words(texts)
+        self.lengths = n_words + 1
         ends = np.cumsum(self.lengths) - 1
-        is_word = np.ones(len(hashes), bool)
+        self.starts = ends - self.lengths + 1
+        hashes = np.append(_hashes(coded.dictionary), np.uint64(END))
+        order = np.argsort(hashes)
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        is_word = np.ones(len(ends) + len(coded), bool)
         is_word[ends] = False
-        hashes[is_word] = np.fromiter(
-            (xxhash.xxh3_64_intdigest(x) for w in words for x in w), np.uint64, int(is_word.sum())
-        ) >> np.uint64(1)
-        self.hashes, self.starts = hashes, ends - self.lengths + 1
+        self.hashes = hashes[order]
+        self.words = np.full(len(is_word), number[-1])
+        self.words[is_word] = number[coded.indices.to_numpy()]
         if model.levels:
-            self.word = _unsorted(word_ids, model.levels[0], hashes)
-            after = np.zeros(len(hashes), bool)
-            after[1:] = is_word[:-1]
-            self.paired = np.flatnonzero(after & (self.word >= 0) & (np.roll(self.word, 1) >= 0))
+            self.word_nodes = word_ids(model.levels[0], self.hashes)
+            known = self.word_nodes[self.words] >= 0
+            self.paired = np.flatnonzero(known[1:] & known[:-1] & is_word[:-1]) + 1
+            self.before, self.after, self.pairs = _distinct(self.words[self.paired - 1], self.words[self.paired])
         if len(model.levels) > 1:
-            self.pair = np.full(len(hashes), -1, np.int64)
-            self.pair[self.paired] = _unsorted(children, model.levels[1], self.word[self.paired - 1], self.word[self.paired])
-            tripled = self.paired[self.pair[self.paired] >= 0]
-            tripled = tripled[tripled > 0]
-            self.tripled = tripled[self.pair[tripled - 1] >= 0]
+            self.pair_nodes = children(model.levels[1], self.word_nodes[self.before], self.word_nodes[self.after])
+            pair = np.full(len(is_word), -1)
+            pair[self.paired] = np.where(self.pair_nodes[self.pairs] >= 0, self.pairs, -1)
+            self.tripled = np.flatnonzero((pair[1:] >= 0) & (pair[:-1] >= 0)) + 1
+            self.first, last, self.triples = _distinct(pair[self.tripled - 1], pair[self.tripled])
             #: The last word's place among the successors of the word before it.
-            first = _unsorted(_begins, model.levels[1], self.word[self.tripled - 1])
-            self.relative = self.pair[self.tripled] - first
+            begins = _begins(model.levels[1], self.word_nodes[self.before])
+            self.relative = self.pair_nodes[last] - begins[last]
 
 
 def _slices(batches):
@@ -245,24 +282,18 @@ def _count(model: Model, width: int):
         for _, texts in _slices(batches):
             t = Tokens(model, texts)
             if not model.levels:
-                parents, successors = t.hashes, None
+                keys, second, seen = t.hashes, np.zeros(len(t.hashes), np.int64), t.words
             elif len(model.levels) == 1:
-                parents, successors = t.word[t.paired - 1], t.word[t.paired]
-            else:
-                parents, successors = t.pair[t.tripled - 1], t.relative
-            if successors is None:
-                keys, n = np.unique(parents, return_counts=True)
-                second = np.zeros(len(keys), np.uint32)
+                keys, second, seen = t.word_nodes[t.before], t.word_nodes[t.after], t.pairs
             else:
-                pairs = (parents.astype(np.uint64) << np.uint64(32)) | successors.astype(np.uint64)
-                pairs, n = np.unique(pairs, return_counts=True)
-                keys, second = pairs >> np.uint64(32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+                keys, second, seen = t.pair_nodes[t.first], t.relative, t.triples
+            keys, n = keys.astype(np.uint64), np.bincount(seen, minlength=len(keys))
             segment = keys // np.uint64(width)
             cuts = np.append(np.flatnonzero(np.diff(segment, prepend=segment[:1] + np.uint64(1))), len(keys))
             rows = []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 gaps = np.diff(keys[a:b], prepend=np.uint64(0))
-                rows.append((int(segment[a]), gaps.tobytes() if successors is None else _thin(gaps), _planes(second[a:b]), _planes(n[a:b])))
+                rows.append((int(segment[a]), _thin(gaps) if model.levels else gaps.tobytes(), _planes(second[a:b]), _planes(n[a:b])))
             columns = list(zip(*rows)) or [()] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], ["segment", "gaps", "second", "n"])
@@ -280,12 +311,16 @@ def _thick(data: bytes) -> np.ndarray:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers of 32 bits, all lowest bytes first: the others are mostly zero and compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers, all lowest bytes first: the others are mostly zero and compress well.
+
+    The first byte says how many bytes each number has."""
+    size = 4 if not len(numbers) or int(numbers.max()) < 1 << 32 else 8
+    return bytes([size]) + numbers.astype(f"<u{size}").view(np.uint8).reshape(-1, size).T.tobytes()
 
 
 def _numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    size = data[0]
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, offset=1).reshape(size, -1).T).view(f"<u{size}").ravel()
 
 
 def _summed(rows: pd.DataFrame, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -294,14 +329,18 @@ def _summed(rows: pd.DataFrame, words: bool) -> tuple[np.ndarray, np.ndarray, np
     keys = np.concatenate([read(x) for x in rows["gaps"]])
     second = np.concatenate([_numbers(x) for x in rows["second"]])
     n = np.concatenate([_numbers(x) for x in rows["n"]])
-    whole = keys if words else (keys << np.uint64(32)) | second
+    # A segment has few parents, so that a parent's place in it and any successor fit in one number.
+    low, bits = keys.min(), np.uint64(int(second.max()).bit_length())
+    if int(keys.max() - low).bit_length() + int(bits) > 64:
+        raise OverflowError("a segment of the trie is too large")
+    whole = keys if words else ((keys - low) << bits) | second.astype(np.uint64)
     order = np.argsort(whole, kind="stable")
     whole, n = whole[order], n[order].astype(np.int64)
     first = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
     whole, n = whole[first], np.add.reduceat(n, first)
     if words:
         return whole, whole, n
-    return (whole >> np.uint64(32)).astype(np.int64), (whole & np.uint64(0xFFFFFFFF)).astype(np.int64), n
+    return ((whole >> bits) + low).astype(np.int64), (whole & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), n
 
 
 def _quantised(logs: np.ndarray) -> np.ndarray:
@@ -316,7 +355,7 @@ def _write_segment(model: Model, width: int, folder: str):
         parent, successor, n = _summed(rows, not model.levels)
         arrays = {"successor": successor.astype(np.min_scalar_type(int(successor.max())) if model.levels else np.uint64)}
         if len(model.levels) < ORDER - 1:  # the last level is no context of another
-            arrays["count"] = n.astype(np.uint32)
+            arrays["count"] = n.astype(np.min_scalar_type(int(n.max())))
         if model.levels:
             parents = min(width, model.levels[-1].n - number * width)
             own = parent - number * width
@@ -330,7 +369,8 @@ def _write_segment(model: Model, width: int, folder: str):
             else:
                 # A pair's last word leads to the successors that the last places refer to.
                 last = _of_node(model.levels[1], "successor", distinct).astype(np.int64)
-                first = np.repeat(_unsorted(_begins, model.levels[1], last), sizes)
+                words, back = np.unique(last, return_inverse=True)
+                first = np.repeat(_begins(model.levels[1], words)[back], sizes)
                 shorter = 10 ** (-STEP * _of_node(model.levels[1], "log", first + successor))
             arrays |= encode_monotone(begins)
             arrays["left"] = _quantised(np.log10(left))
@@ -381,28 +421,38 @@ def train(docs: DataFrame) -> Model:
 def score_texts(model: Model, texts: list[str | None]) -> pd.DataFrame:
     """(n_tokens, n_known, base_score, score) of each text, scores in log10."""
     t = Tokens(model, texts)
-    logs = _word_logs(model, t.word)
-    counts = np.zeros(len(t.word))
-    known = t.word >= 0
-    counts[known] = _unsorted(lambda level, w: _of_node(level, "count", w), model.levels[0], t.word[known])
-    base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.levels[0].n + 1)))
+    known = t.word_nodes >= 0
+    counts = np.zeros(len(known))
+    counts[known] = _of_node(model.levels[0], "count", t.word_nodes[known])
+    base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.levels[0].n + 1)))[t.words]
+    logs = _word_logs(model, t.word_nodes)[t.words]
     if len(model.levels) > 1:
         # A context that was seen passes on the mass it has left, unless it knows the word.
-        inside = np.ones(len(t.word), bool)
+        left = np.zeros(len(known))
+        left[known] = -STEP * _of_parent(model.levels[1], "left", t.word_nodes[known])
+        inside = np.ones(len(logs), bool)
         inside[t.starts] = False
         after = np.flatnonzero(inside)
-        after = after[t.word[after - 1] >= 0]
-        lefts = lambda level, p: -STEP * _of_parent(level, "left", p)
-        logs[after] += _unsorted(lefts, model.levels[1], t.word[after - 1])
-        found = np.flatnonzero(t.pair >= 0)
-        logs[found] = -STEP * _of_node(model.levels[1], "log", t.pair[found])
+        logs[after] += left[t.words[after - 1]]
+        seen = t.pair_nodes >= 0
+        pair_logs = np.zeros(len(seen))
+        pair_logs[seen] = -STEP * _of_node(model.levels[1], "log", t.pair_nodes[seen])
+        found = seen[t.pairs]
+        logs[t.paired[found]] = pair_logs[t.pairs[found]]
         if len(model.levels) > 2:
-            after = after[t.pair[after - 1] >= 0]
-            logs[after] += _unsorted(lefts, model.levels[2], t.pair[after - 1])
-            nodes = _unsorted(children, model.levels[2], t.pair[t.tripled - 1], t.relative)
-            logs[t.tripled[nodes >= 0]] = -STEP * _of_node(model.levels[2], "log", nodes[nodes >= 0])
+            left = np.zeros(len(seen))
+            left[seen] = -STEP * _of_parent(model.levels[2], "left", t.pair_nodes[seen])
+            passed = np.zeros(len(logs) + 1)
+            passed[t.paired + 1] = left[t.pairs]
+            logs[after] += passed[after]
+            nodes = children(model.levels[2], t.pair_nodes[t.first], t.relative)
+            seen = nodes >= 0
+            triple_logs = np.zeros(len(seen))
+            triple_logs[seen] = -STEP * _of_node(model.levels[2], "log", nodes[seen])
+            found = seen[t.triples]
+            logs[t.tripled[found]] = triple_logs[t.triples[found]]
     total = lambda x: np.add.reduceat(x, t.starts)
-    return pd.DataFrame({"n_tokens": t.lengths, "n_known": total(known.astype(np.int64)), "base_score": total(base), "score": total(logs)})
+    return pd.DataFrame({"n_tokens": t.lengths, "n_known": total(known[t.words].astype(np.int64)), "base_score": total(base), "score": total(logs)})
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
