@@ -8,7 +8,7 @@ shuffled: each task splits its own documents once more, looks up the distinct wo
 them in the mapped files, and puts the ids in the words' places.  A frequent word is sent once by
 each task, so no key grows with the number of its uses.
 
-Decoding looks up the bytes of each id and joins them.
+Decoding joins the ids to the table of token bytes and puts the bytes together.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -34,7 +33,7 @@ from carousel_analytics.llm.storage import table
 
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FILE_BYTES = 16_000_000  # of text for each file of words, about
-SLICE_CHARS = 4_000_000  # whose words a task looks up together
+SLICE_CHARS = 1_000_000  # whose words a task looks up together
 SEEN_WORDS = 500_000  # that a task remembers having sent
 
 # \s means the Unicode property here as it does in the tokenizer.
@@ -54,12 +53,12 @@ def _encoder(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> list[bytes]:
+def _token_bytes(path: str) -> pa.LargeBinaryArray:
     ranks = read_ranks(path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return pa.array(tokens, pa.large_binary())
 
 
 def split_words(text: str) -> list[str]:
@@ -136,19 +135,41 @@ def _word_file(uri: str) -> dict[str, np.ndarray]:
     return map_arrays(uri)
 
 
-def _look_up(words: list[str], files: list[str]) -> dict[str, bytes]:
-    """The ids of each word, as bytes."""
+def _gathered(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Stretches of an array, one after the other."""
+    shift = begins - (np.cumsum(lengths) - lengths)
+    return values[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
+
+
+def _look_up(words: list[str], files: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words in one array, and where those of each word begin and how many they are."""
     numbers = np.fromiter((zlib.crc32(w.encode()) % len(files) for w in words), np.int64, len(words))
-    hashes, found = _hashes(words), {}
+    hashes, begins, lengths = _hashes(words), np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    found, size = [np.zeros(0, "<u4")], 0
     for number in np.unique(numbers):
         known, own = _word_file(files[number]), np.flatnonzero(numbers == number)
         own = own[np.argsort(hashes[own])]
         at = np.searchsorted(known["hash"], hashes[own])
-        begins, ends = known["end"][at] * 4, known["end"][at + 1] * 4
-        data = known["ids"].view(np.uint8).data
-        for k, begin, end in zip(own.tolist(), begins.tolist(), ends.tolist()):
-            found[words[k]] = bytes(data[begin:end])
-    return found
+        first = known["end"][at]
+        lengths[own] = known["end"][at + 1] - first
+        found.append(_gathered(known["ids"], first, lengths[own]))
+        begins[own] = size + np.cumsum(lengths[own]) - lengths[own]
+        size += len(found[-1])
+        known.release()
+    return np.concatenate(found), begins, lengths
+
+
+def _placed(texts: list[str], files: list[str]) -> pa.Array:
+    """The ids of each text: those of its words, in the order of their places."""
+    split = [_split(t) for t in texts]
+    n_words = np.fromiter(map(len, split), np.int64, len(split))
+    words = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+    del split
+    ids, begins, lengths = _look_up(words.dictionary.to_pylist(), files)
+    places = words.indices.to_numpy()
+    ends = np.append(0, np.cumsum(lengths[places]))[np.append(0, np.cumsum(n_words))]
+    data = _gathered(ids, begins[places], lengths[places])
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends * 4), pa.py_buffer(data.astype("<u4"))])
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -162,11 +183,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def place(batches):
         for batch, doc_ids, part in _pieces(batches):
-            split = [_split(t) for t in part]
-            ids = _look_up(list(set().union(*split)), files)
-            found = [b"".join(map(ids.__getitem__, words)) for words in split]
             keys = pa.array([d.as_py() for d in doc_ids], batch.schema.field("doc_id").type)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([keys, _placed(part, files).cast(pa.binary())], ["doc_id", "ids"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(place, f"doc_id {key}, ids binary")
@@ -174,15 +192,20 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decoded(ids: bytes, ranks_path: str) -> bytes:
     """The bytes that the ids stand for."""
-    return b"".join(map(_token_bytes(ranks_path).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    found = _token_bytes(ranks_path).take(pa.array(np.frombuffer(ids, "<u4")))
+    _, offsets, data = found.buffers()
+    return bytes(memoryview(data or b"")[: np.frombuffer(offsets, np.int64)[len(found)]])
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The rows with the column text: what their ids stand for, as bytes."""
+    """The rows with the column text: what their ids stand for, as bytes.
+
+    The ids are joined to the table of token bytes, whose rows are numbered by id.
+    """
 
-    @F.pandas_udf("binary")
-    def to_bytes(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: decoded(x, ranks_path))
+    @F.arrow_udf("binary")
+    def to_bytes(ids: pa.Array) -> pa.Array:
+        return pa.array([decoded(row.as_py(), ranks_path) for row in ids], pa.binary())
 
     return encoded.withColumn("text", to_bytes("ids"))
 

@@ -6,6 +6,7 @@ All workers of a machine share one copy of a mapped file, and only the pages in
 from __future__ import annotations
 
 import json
+import mmap
 
 import numpy as np
 from pyarrow import fs
@@ -37,17 +38,31 @@ def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
             out.write(a.tobytes().ljust(-(-a.nbytes // 64) * 64, b"\0"))
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
+class MappedArrays(dict):
+    """Arrays by name."""
+
+    memory: mmap.mmap | None = None
+
+    def release(self) -> None:
+        """Give back the memory of the pages read so far; they are read again when needed."""
+        if self.memory is not None:
+            self.memory.madvise(mmap.MADV_DONTNEED)
+
+
+def map_arrays(uri: str) -> MappedArrays:
     """The arrays of a file: mapped where the folder is mounted, read where it is a remote store."""
     files, path = fs.FileSystem.from_uri(uri)
+    found = MappedArrays()
     if isinstance(files, fs.LocalFileSystem):
-        data = np.asarray(np.memmap(path, np.uint8, "r"))
+        with open(path, "rb") as source:
+            found.memory = mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ)
+        data = np.frombuffer(found.memory, np.uint8)
     else:
         with files.open_input_file(path) as source:
             data = np.frombuffer(source.read_buffer(), np.uint8)
     size = int(bytes(data[:64]))
     start = 64 + -(-size // 64) * 64
     places = json.loads(bytes(data[64 : 64 + size]))
-    return {
-        name: data[start + at : start + at + n * np.dtype(kind).itemsize].view(kind) for name, (kind, at, n) in places.items()
-    }
+    for name, (kind, at, n) in places.items():
+        found[name] = data[start + at : start + at + n * np.dtype(kind).itemsize].view(kind)
+    return found
