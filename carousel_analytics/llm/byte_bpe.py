@@ -130,7 +130,7 @@ def word_table(docs: DataFrame, ranks_path: str) -> list[str]:
     return [written.get(k, "") for k in range(n_files)]
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=None)
 def _word_file(uri: str) -> dict[str, np.ndarray]:
     return map_arrays(uri)
 

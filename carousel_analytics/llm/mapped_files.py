@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import mmap
+import sys
 
 import numpy as np
 from pyarrow import fs
@@ -38,6 +39,10 @@ def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
             out.write(a.tobytes().ljust(-(-a.nbytes // 64) * 64, b"\0"))
 
 
+# Keeps no file descriptor for each mapping, where Python can do without.
+CLOSED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+
+
 class MappedArrays(dict):
     """Arrays by name."""
 
@@ -55,7 +60,7 @@ def map_arrays(uri: str) -> MappedArrays:
     found = MappedArrays()
     if isinstance(files, fs.LocalFileSystem):
         with open(path, "rb") as source:
-            found.memory = mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ)
+            found.memory = mmap.mmap(source.fileno(), 0, access=mmap.ACCESS_READ, **CLOSED)
         data = np.frombuffer(found.memory, np.uint8)
     else:
         with files.open_input_file(path) as source:

@@ -34,8 +34,8 @@ from carousel_analytics.llm.storage import table
 
 ORDER = 3
 DISCOUNT = 0.75
-SEGMENT_TOKENS = 4_000_000  # of the training texts for each segment, about
-SLICE_WORDS = 400_000  # that a task works on at a time
+SEGMENT_TOKENS = 2_000_000  # of the training texts for each segment, about
+SLICE_WORDS = 300_000  # that a task works on at a time
 STEP = 1 / 4000  # of the stored logarithms
 END = xxhash.xxh3_64_intdigest(b"\n") >> 1  # stands for the end of a text; no word has white space
 
@@ -105,11 +105,18 @@ class Model:
     levels: list[Level] = field(default_factory=list)
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=None)
 def _segment(uri: str) -> dict[str, np.ndarray]:
     return map_arrays(uri)
 
 
+def _give_back(model: Model) -> None:
+    """Let go of the pages that a slice has used; otherwise each worker comes to hold the whole trie."""
+    for level in model.levels:
+        for uri in level.files.values():
+            _segment(uri).release()
+
+
 def _by_segment(level: Level, sorted_parents: np.ndarray):
     """(number, arrays, slice) for each segment that the sorted parents touch."""
     if not len(sorted_parents):
@@ -296,6 +303,7 @@ def _count(model: Model, width: int):
                 rows.append((int(segment[a]), _thin(gaps) if model.levels else gaps.tobytes(), _planes(second[a:b]), _planes(n[a:b])))
             columns = list(zip(*rows)) or [()] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            _give_back(model)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, types)], ["segment", "gaps", "second", "n"])
 
     return count
@@ -461,6 +469,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def apply(batches):
         for ids, texts in _slices(batches):
             rows = score_texts(model, texts)
+            _give_back(model)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *[pa.array(rows[c]) for c in rows]], ["doc_id", *rows])
 
     return docs.mapInArrow(apply, "doc_id long, n_tokens long, n_known long, base_score double, score double")
