@@ -4,15 +4,21 @@ A page is read into blocks of text.  Each block is a node between two terminals,
 boilerplate.  A small classifier turns what is known of the block into the price of either label:
 the elements it stands in, the words of their class and id, the share of its text in links, its
 length, and how often the same block stands on other pages of the host.  Neighbouring blocks, and
-blocks under the same parent, are tied by edges that cost something to cut.  The cheapest cut
-gives every block its label.
+blocks of one kind under the same parent, are tied by edges that cost something to cut; the more
+their surroundings differ, the less.  The cheapest cut gives every block its label: a short line
+among paragraphs stays with them, and an advert between them changes nothing.
+
+Most blocks are dearer than all their ties together, so that their label is known without a search.
+The flow is only computed for the rest.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -46,10 +52,19 @@ BOILERPLATE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "se
 class Block:
     """One block of text with the elements around it."""
 
-    __slots__ = ("text", "linked", "path", "parent", "hints")
+    __slots__ = ("text", "linked", "tag", "parent", "hints")
+
+    def __init__(self, text: str, linked: int, tag: str, parent: int, hints: float):
+        self.text, self.linked, self.tag, self.parent, self.hints = text, linked, tag, parent, hints
+
 
-    def __init__(self, text: str, linked: int, path: tuple[str, ...], parent: int, hints: float):
-        self.text, self.linked, self.path, self.parent, self.hints = text, linked, path, parent, hints
+class Open(NamedTuple):
+    """An element that is open, with what its ancestors add up to."""
+
+    tag: str
+    hints: float
+    block: int  # the number of the innermost block element, itself included
+    parent: int  # and of the one around that
 
 
 class _Reader(HTMLParser):
@@ -58,7 +73,8 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, float, int]] = [("html", 0.0, 0)]
+        self.open = [Open("html", 0.0, 0, 0)]
+        self.names = Counter[str]()  # of the open elements
         self.n, self.silent, self.links = 0, 0, 0
         self.parts: list[str] = []
         self.linked = 0
@@ -66,14 +82,12 @@ class _Reader(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            within = [x for x in self.open if x[0] in BLOCKS]
-            self.blocks.append(
-                Block(text, self.linked, tuple(x[0] for x in self.open), (within or self.open)[-2:][0][2], sum(x[1] for x in self.open))
-            )
+            around = self.open[-1]
+            self.blocks.append(Block(text, self.linked, around.tag, around.parent, around.hints))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
             self.handle_endtag("head")
         if tag in BLOCKS:
             self.end_block()
@@ -81,10 +95,8 @@ class _Reader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in BLOCKS and self.open[-1][0] == "p":
-            self.open.pop()
-        elif self.open[-1][0] in CLOSES.get(tag, ()):
-            self.open.pop()
+        if (tag in BLOCKS and self.open[-1].tag == "p") or self.open[-1].tag in CLOSES.get(tag, ()):
+            self.names[self.open.pop().tag] -= 1
         said = dict(attrs)
         names = f"{said.get('class') or ''} {said.get('id') or ''}".lower()
         hint = BY_ELEMENT.get(tag, 0.0)
@@ -94,10 +106,13 @@ class _Reader(HTMLParser):
             hint -= 9.0
         elif CONTENT.search(names):
             hint += 1.5
-        if tag == "header" and any(x[0] == "article" for x in self.open):
+        if tag == "header" and self.names["article"]:
             hint = 0.0
         self.n += 1
-        self.open.append((tag, hint, self.n))
+        around = self.open[-1]
+        inner = (self.n, around.block) if tag in BLOCKS else (around.block, around.parent)
+        self.open.append(Open(tag, around.hints + hint, *inner))
+        self.names[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
@@ -109,17 +124,18 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if all(x[0] != tag for x in self.open[1:]):
+        if not self.names[tag]:
             return
         while len(self.open) > 1:
-            name = self.open.pop()[0]
+            name = self.open.pop().tag
+            self.names[name] -= 1
             self.silent -= name in SILENT
             self.links -= name == "a"
             if name == tag:
                 break
 
     def handle_data(self, data):
-        if self.open[-1][0] == "head" and data.strip():
+        if self.open[-1].tag == "head" and data.strip():
             self.handle_endtag("head")
         if not self.silent:
             self.parts.append(data)
@@ -141,7 +157,7 @@ def odds_of_content(block: Block, repeats: float) -> float:
     odds = block.hints + min(words, 40) / 20 - 0.5
     odds -= 4.0 * min(1.0, block.linked / len(block.text))
     odds -= 2.0 * repeats
-    if block.path[-1] in ("h1", "h2", "h3", "p", "blockquote", "pre"):
+    if block.tag in ("h1", "h2", "h3", "p", "blockquote", "pre"):
         odds += 1.0
     return odds
 
@@ -188,6 +204,33 @@ def minimum_cut(prices: list[float], edges: list[tuple[int, int, float]]) -> lis
             room[e ^ 1] += least
 
 
+def labels(prices: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
+    """The labels of the minimum cut.
+
+    A node whose price is at least the sum of its ties keeps its label in a cheapest cut.  Once it is
+    settled, its ties become part of its neighbours' prices, which may settle them in turn.
+    """
+    prices, ties = list(prices), [{} for _ in prices]
+    for a, b, strength in edges:
+        ties[a][b] = ties[b][a] = ties[a].get(b, 0.0) + strength
+    found: list[bool | None] = [None] * len(prices)
+    line = deque(range(len(prices)))
+    while line:
+        k = line.popleft()
+        if found[k] is None and abs(prices[k]) >= sum(ties[k].values()):
+            found[k] = prices[k] > 0
+            for other, strength in ties[k].items():
+                del ties[other][k]
+                prices[other] += strength if found[k] else -strength
+                line.append(other)
+    rest = [k for k, label in enumerate(found) if label is None]
+    number = {k: i for i, k in enumerate(rest)}
+    left = [(number[a], number[b], strength) for a in rest for b, strength in ties[a].items() if a < b]
+    for k, label in zip(rest, minimum_cut([prices[k] for k in rest], left)):
+        found[k] = label
+    return found
+
+
 def article(html: str, repeats: dict[int, float]) -> str:
     """The page's content blocks in order, one on each line."""
     blocks = read_blocks(html)
@@ -195,11 +238,12 @@ def article(html: str, repeats: dict[int, float]) -> str:
     edges, last = [], {}
     for k, block in enumerate(blocks):
         if k:
-            edges.append((k - 1, k, 0.3))
-        if block.parent in last:
-            edges.append((last[block.parent], k, 0.7))
-        last[block.parent] = k
-    return "\n".join(b.text for b, keep in zip(blocks, minimum_cut(prices, edges)) if keep)
+            edges.append((k - 1, k, 0.3 * math.exp(-abs(block.hints - blocks[k - 1].hints) / 2)))
+        kind = (block.parent, block.tag, block.hints)
+        if kind in last:
+            edges.append((last[kind], k, 0.7))
+        last[kind] = k
+    return "\n".join(b.text for b, keep in zip(blocks, labels(prices, edges)) if keep)
 
 
 def block_key(text: str) -> int:
