@@ -6,9 +6,12 @@ identifiers written in other ways.  Seeds induce lexical patterns: the two words
 Every run of words with a digit or an @ is an instance, and the patterns it occurs behind link
 it to a bipartite graph of patterns and instances.  Scores are passed back and forth over that
 graph: a pattern is as good as the instances it introduces, an instance as good as the patterns
-that introduce it.  Instances that look unlike a pattern's seeds speak against it.  Instances that end above the threshold behind a trusted pattern are new
-finds of the kind that the pattern introduces.  They are found wherever they stand, and are seeds
-of further patterns.
+that introduce it.  Instances that look unlike a pattern's seeds speak against it.  Instances that end
+above the threshold behind a trusted pattern are new finds of the kind that the pattern introduces.
+They are found wherever they stand, and are seeds of further patterns.
+
+Long keys in hexadecimal digits are seeds too.  They are reported as secrets only behind words, such as
+"token =", that turn out to introduce such keys.
 
 Offsets count characters (code points) from 0, and ends are exclusive.  A null or empty text
 has no finds.  Only DataFrame functions are used.  The texts are read once and never shuffled:
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from carousel_analytics.llm.storage import stored, table
 
 KINDS = ["email", "ip", "card", "phone"]
+ALL_KINDS = [*KINDS, "secret"]
 
 #: A match starts where its run of characters starts or where the last match ended, so that a
 #: long run that fits nothing is read once and not once for each of its characters.
@@ -35,6 +39,13 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 #: Neighbouring words of which each has a digit or an @.
 INSTANCE = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 
+#: The last two words of a text that ends in white space.
+TWO_WORDS = r"(?<!\S)(\S++\s++\S++)\s++$"
+
+#: A key in hexadecimal digits.  Many of these are no secrets but name versions or files, so they only count
+#: behind words that introduce many of them.
+KEY = r"^[^0-9A-Za-z]*(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}[^0-9A-Za-z]*$"
+
 MIN_SEEDS = 5  # different seeds that a pattern must introduce
 MIN_SCORE = 0.8
 MIN_CHARS = 5  # letters and digits of an identifier; years and small numbers have fewer
@@ -42,12 +53,21 @@ MIN_SHARE = 0.05  # of the patterns before an identifier that must be trusted
 SETTLED = 0.001  # change of a score that no longer counts
 
 
-def places(text: Column, pattern: str) -> Column:
-    """(start, end, match) of each leftmost match that overlaps no earlier one."""
+def places(text: Column, pattern: str, words_before: bool = False) -> Column:
+    """(start, end, match, before) of each leftmost match that overlaps no earlier one.
+
+    On demand, ``before`` is the two words in front of it, where an earlier match counts as the word #.
+    """
+    gaps = F.split(text, pattern, -1)
+    if words_before:
+        words = lambda gap, i: F.regexp_extract(F.when(i > 0, F.concat(F.lit("#"), gap)).otherwise(gap), TWO_WORDS, 1)
+        gaps = F.transform(gaps, lambda gap, i: F.struct(F.char_length(gap).alias("n"), words(gap, i).alias("before")))
+    else:
+        gaps = F.transform(gaps, lambda gap: F.struct(F.char_length(gap).alias("n"), F.lit("").alias("before")))
     steps = F.zip_with(
-        F.split(text, pattern, -1),
+        gaps,
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), gap.alias("before"), match.alias("match")),
+        lambda gap, match: F.struct(gap["n"].alias("gap"), gap["before"].alias("before"), match.alias("match")),
     )
     kind = "array<struct<start:int,end:int,match:string,before:string>>"
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("places"))
@@ -55,9 +75,7 @@ def places(text: Column, pattern: str) -> Column:
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + x["gap"]
         end = begin + F.coalesce(F.char_length(x["match"]), F.lit(0))
-        place = F.struct(
-            begin.alias("start"), end.alias("end"), x["match"].alias("match"), F.right(x["before"], F.lit(80)).alias("before")
-        )
+        place = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before"))
         added = F.when(x["match"].isNull(), done["places"]).otherwise(F.concat(done["places"], F.array(place)))
         return F.struct(end.alias("at"), added.alias("places"))
 
@@ -104,27 +122,29 @@ def formatted(text: Column) -> dict[str, Column]:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, instances) of each document; instances carry their pattern.
+    """(doc_id, text_hash, email, ip, card, phone, instances) of each document; instances carry their pattern.
 
-    An instance that a formatted find overlaps has that find's kind, all others have none.
+    An instance that a formatted find overlaps has that find's kind, a key is a secret, all others
+    have no kind.
     """
-    df = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    df = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("body"))
     df = df.withColumns(formatted(F.col("body")))
     marked = F.col("body").rlike("[0-9@]")
-    df = df.withColumn("runs", F.when(marked, places(F.col("body"), INSTANCE)))
+    df = df.withColumn("runs", F.when(marked, places(F.col("body"), INSTANCE, words_before=True)))
 
     def instance(run: Column) -> Column:
         overlaps = lambda s: (s["start"] < run["end"]) & (s["end"] > run["start"])
-        kind = F.coalesce(*[F.when(F.exists(k, overlaps), F.lit(k)) for k in KINDS])
+        key = F.when(run["match"].rlike(KEY), F.lit("secret"))
+        kind = F.coalesce(*[F.when(F.exists(k, overlaps), F.lit(k)) for k in KINDS], key)
         return F.struct(
             run["start"].alias("start"),
             run["end"].alias("end"),
             F.lower(run["match"]).alias("instance"),
-            F.lower(F.regexp_extract(run["before"], r"(\S+\s+\S+)\s+$", 1)).alias("pattern"),
+            F.lower(run["before"]).alias("pattern"),
             kind.alias("kind"),
         )
 
-    return df.select("doc_id", *KINDS, F.transform("runs", instance).alias("instances"))
+    return df.select("doc_id", "text_hash", *KINDS, F.transform("runs", instance).alias("instances"))
 
 
 def _links(found: DataFrame) -> DataFrame:
@@ -141,7 +161,7 @@ def _links(found: DataFrame) -> DataFrame:
 
 
 def _graph(links: DataFrame) -> DataFrame:
-    """(pattern, instance, introduces, known, alike) of the patterns that introduce enough seeds.
+    """(pattern, instance, kind, introduces, known, alike) of the patterns that introduce enough seeds.
 
     An instance is like a pattern's seeds if it has about their length, and letters if they do.
     """
@@ -157,7 +177,7 @@ def _graph(links: DataFrame) -> DataFrame:
     length = F.col("chars").between(F.greatest(F.lit(MIN_CHARS), F.col("seeds.shortest") / 2), F.col("seeds.longest") * 2)
     alike = length & F.when(F.col("letters"), F.col("seeds.some")).otherwise(~F.col("seeds.all"))
     return links.join(seeded, "pattern").select(
-        "pattern", "instance", F.col("seeds.kind").alias("introduces"), F.col("kind").isNotNull().alias("known"), alike.alias("alike")
+        "pattern", "instance", "kind", F.col("seeds.kind").alias("introduces"), F.col("kind").isNotNull().alias("known"), alike.alias("alike")
     )
 
 
@@ -194,8 +214,8 @@ def context_finds(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Instances behind a trusted pattern are finds.  Those that look like its seeds are identifiers
     in any place, unless they mostly stand behind other words, as common numbers do.  They are
-    seeds in their turn, and the search goes on until it brings no more of them.  All other finds
-    count only behind the trusted pattern.
+    seeds in their turn, and the search goes on until it brings no more of them.  All other finds,
+    and keys, count only behind the trusted pattern.
     """
     links = stored(_links(found), "pattern-links")
     everywhere = links.select("instance", F.col("kind").alias("found_kind")).limit(0)
@@ -209,34 +229,38 @@ def context_finds(found: DataFrame) -> tuple[DataFrame, DataFrame]:
         new = patterns.filter(F.col("n") >= MIN_SHARE * F.col("patterns")).select("instance", "found_kind")
         new = stored(new, "new-identifiers")
         if new.isEmpty():
-            return everywhere, behind.select("pattern", "instance", F.col("introduces").alias("found_kind"))
+            keys = graph.filter("kind = 'secret' AND introduces = 'secret'").join(trust, "pattern")
+            columns = ["pattern", "instance", F.col("introduces").alias("found_kind")]
+            return everywhere, behind.select(*columns).union(keys.select(*columns))
         everywhere = everywhere.union(new)
         links = links.join(new, "instance", "left").withColumn("kind", F.coalesce("kind", "found_kind")).drop("found_kind")
         links = stored(links, "pattern-links")
 
 
 def find(docs: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, more): formatted spans by kind, and those found by context.
+    """(doc_id, text_hash, email, ip, card, phone, more): formatted spans by kind, and those found by context.
 
-    One row for each document; more is an array of (kind, start, end), empty if there are none.
+    One row for each document; more is an array of (kind, start, end), empty if there are none.  Rows
+    that share an id are told apart by their texts.
     """
     found = stored(occurrences(docs), "personal-data")
     everywhere, behind = context_finds(found)
     others = (
-        found.select("doc_id", F.explode("instances").alias("i"))
-        .filter("i.kind IS NULL")
-        .select("doc_id", "i.pattern", "i.instance", "i.start", "i.end")
+        found.select("doc_id", "text_hash", F.explode("instances").alias("i"))
+        .filter("i.kind IS NULL OR i.kind = 'secret'")
+        .select("doc_id", "text_hash", "i.pattern", "i.instance", "i.start", "i.end")
     )
-    columns = ["doc_id", "found_kind", "start", "end"]
+    columns = ["doc_id", "text_hash", "found_kind", "start", "end"]
     new = (
         others.join(everywhere, "instance")
         .select(*columns)
         .union(others.join(behind, ["pattern", "instance"]).select(*columns))
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"))
         .agg(F.sort_array(F.collect_set(F.struct(F.col("found_kind").alias("kind"), "start", "end"))).alias("more"))
     )
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return found.drop("instances").join(new, "doc_id", "left").withColumn("more", F.coalesce("more", none))
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    return found.join(new, same, "left").select("doc_id", "text_hash", *KINDS, F.coalesce("more", none).alias("more"))
 
 
 def _texts(kind: str, spans: Column) -> Column:
@@ -246,8 +270,8 @@ def _texts(kind: str, spans: Column) -> Column:
 def _by_kind(kind: str) -> Column:
     """The formatted and the other spans of one kind, by start."""
     own = F.filter("more", lambda s: s["kind"] == kind)
-    both = F.concat(kind, F.transform(own, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    return F.array_sort(both)
+    own = F.transform(own, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return F.array_sort(F.concat(kind, own) if kind in KINDS else own)
 
 
 def _named(kind: str) -> Column:
@@ -262,20 +286,20 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(base.cast("binary"), 256).alias("base_sha256"),
-        F.array_join(F.concat(*[_texts(k, _by_kind(k)) for k in KINDS]), ",").alias("spans"),
+        F.array_join(F.concat(*[_texts(k, _by_kind(k)) for k in ALL_KINDS]), ",").alias("spans"),
     )
 
 
 def mask(docs: DataFrame) -> DataFrame:
     """The documents with each find replaced by its kind in brackets; n_chars follows the text.
 
-    Finds that overlap are replaced once, by the kind of the first.  Documents without finds,
-    null texts and rows without an id stay as they are.
+    Finds that overlap are replaced once, by the kind of the first.  Documents without finds and
+    null texts stay as they are.  Rows that share an id, or have none, are masked each by its own finds.
     """
     found = find(docs)
-    every = F.array_sort(F.concat(*[_named(k) for k in KINDS]))
-    marks = found.select("doc_id", every.alias("marks")).filter((F.size("marks") > 0) & F.col("doc_id").isNotNull())
-    marks = marks.withColumnRenamed("doc_id", "marked_id").dropDuplicates(["marked_id"])
+    every = F.array_sort(F.concat(*[_named(k) for k in ALL_KINDS]))
+    marks = found.select(F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), every.alias("marks"))
+    marks = marks.filter(F.size("marks") > 0).dropDuplicates(["marked_id", "marked_hash"])
     body = F.col("row.text")
 
     def step(done: Column, m: Column) -> Column:
@@ -288,8 +312,9 @@ def mask(docs: DataFrame) -> DataFrame:
 
     rest = lambda done: F.concat(done["text"], F.substring(body, done["at"] + 1, F.char_length(body)))
     masked = F.aggregate("marks", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("own_id"))
-    rows = rows.join(marks, F.col("own_id") == F.col("marked_id"), "left")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("own_id"), F.xxhash64(docs["text"]).alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("marked_id")) & (F.col("own_hash") == F.col("marked_hash"))
+    rows = rows.join(marks, same, "left")
     rows = rows.withColumn("masked", F.when(F.col("marks").isNotNull(), masked).otherwise(body))
     changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:

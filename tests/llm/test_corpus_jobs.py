@@ -110,6 +110,42 @@ def test_near_duplicates_match_brute_force(spark):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+# --- main text
+
+
+def test_short_paragraphs_between_adverts_stay():
+    page = "".join(f'<p>some nine words stand in this short paragraph {k}</p><div class="ad">Buy {k}</div>' for k in range(250))
+    assert main_text.article(f"<body>{page}</body>", {}).count("\n") == 249
+
+
+def test_the_cut_keeps_a_short_line_among_its_neighbours():
+    long = f"<div>{prose(1, 40)}</div>"
+    blocks = main_text.read_blocks(f"<body><section>{long}<div>Yes.</div>{long}</section><div>Yes.</div></body>")
+    assert [main_text.odds_of_content(b, 0.0) > 0 for b in blocks] == [True, False, True, False]
+    assert main_text.article(f"<body><section>{long}<div>Yes.</div>{long}</section></body>", {}).count("Yes.") == 1
+    assert main_text.article("<body><div>Yes.</div></body>", {}) == ""
+
+
+def test_labels_cost_as_little_as_any():
+    pick = random.Random(4)
+    for _ in range(60):
+        n = pick.randrange(1, 9)
+        prices = [pick.uniform(-2, 2) for _ in range(n)]
+        edges = [(a, b, pick.random()) for a, b in itertools.combinations(range(n), 2) if pick.random() < 0.4]
+
+        def cost(labels):
+            wrong = sum(abs(p) for p, label in zip(prices, labels) if (p > 0) != label)
+            return wrong + sum(strength for a, b, strength in edges if labels[a] != labels[b])
+
+        least = min(map(cost, itertools.product([False, True], repeat=n)))
+        assert cost(main_text.labels(prices, edges)) == pytest.approx(least)
+
+
+def test_main_text_of_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract(pages).collect() == []
+
+
 # --- personal data
 
 
@@ -123,6 +159,36 @@ def test_personal_data_positions_and_masking(spark):
     assert masked[0].n_chars == len(masked[0].text) and masked[1].text is None and masked[0].row == "clash"
 
 
+def test_keys_are_secrets_only_behind_words_that_introduce_them(spark):
+    # Made-up keys: hashes of small numbers.
+    keys = [hashlib.sha1(str(k).encode()).hexdigest() for k in range(8)]
+    texts = [f'{prose(k, 3)} token = "{key}" or "{key[::-1]}" now' for k, key in enumerate(keys)]
+    texts += [f"built from {keys[0][:-1]}0", 'token = "q7short"']
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 4, 1).when(F.col("doc_id") > 7, F.col("doc_id")))
+    masked = sorted(r.text for r in personal_data.mask(docs).collect())
+    wanted = [f"{prose(k, 3)} token = [SECRET] or [SECRET] now" for k in range(8)]
+    assert masked == sorted([*wanted, texts[8], "token = [SECRET]"])  # the last one has another form
+
+
+def test_formats_match_brute_force(spark):
+    pick = random.Random(8)
+    parts = ["a.b@ex.org", "@", "x@y", "1.2.3.4", "300.1.1.1", "4111111111111111", "4111 1111 1111 1112", "+1 (55) 123-4567", "+1", ".", " ", "7", "é"]
+    texts = ["".join(pick.choices(parts, k=12)) for _ in range(300)]
+    byte = lambda m: all(int(x) <= 255 for x in m.split("."))
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", byte),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    found = by_id(personal_data.find(documents(spark, texts)))
+    for k, text in enumerate(texts):
+        for kind, (pattern, valid) in rules.items():
+            assert [tuple(s) for s in found[k][kind]] == [m.span() for m in re.finditer(pattern, text) if valid(m[0])], (kind, text)
+
+
 def test_context_finds_unusual_identifiers(spark):
     texts = [f"{prose(k, 5)} please write to user{k}@ex.org soon" for k in range(12)]
     texts += ["so please write to 5anna(at)ex soon", "so we saw 5anna(at)where soon"]
