@@ -9,6 +9,10 @@ from carousel_analytics import schemas
 from carousel_analytics.sources.tables import read_sources
 
 
+# A range of amounts has this many bits' worth of parts.
+RANGE_BITS = 20
+
+
 def _money_sum(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("total"))), F.lit(0)).cast(schemas.MONEY_SUM)
 
@@ -47,38 +51,38 @@ def pay_amount_quantiles(
     """Exact nearest-rank percentiles of pay amounts per offer.
 
     ``p_q`` is the smallest amount ``t`` with at least ``q`` of the offer's non-NULL
-    amounts ``<= t``, i.e. the value at rank ``ceil(q * N)``.  Amounts are first counted per
-    distinct ``(offer, amount)``, so the sorted running count works on distinct amounts
-    rather than rows; the window sorts (and spills) per offer instead of holding values in
-    memory.
+    amounts ``<= t``, i.e. the value at rank ``ceil(q * N)``.  Amounts are counted per distinct
+    ``(offer, amount)``, and these counts are summed over ranges of amounts and ranges of ranges.
+    From the widest ranges down, only the one that holds the rank is looked into, so no
+    task sorts all amounts of an offer: it sees ``2 ** RANGE_BITS`` ranges or amounts at most.
     """
-    counted = (
+    levels = [
         pays.where(F.col("total").isNotNull())
-        .groupBy("value_prop", "total")
+        .groupBy("value_prop", (F.col("total") * 100).cast("long").alias("part"))
         .agg(F.count(F.lit(1)).alias("c"))
-    )
-    by_offer = Window.partitionBy("value_prop")
-    running = Window.partitionBy("value_prop").orderBy("total").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counted.select(
-        "value_prop",
-        "total",
-        F.sum("c").over(running).alias("cum"),
-        F.sum("c").over(by_offer).alias("n_amounts"),
-    )
-    cols = []
-    for q in quantiles:
-        # Integer arithmetic for the target rank avoids float error at exact multiples.
-        permille = round(q * 10000)
-        rank = F.ceil(F.col("n_amounts") * F.lit(permille) / F.lit(10000))
-        cols.append(
-            F.min(F.when(F.col("cum") >= rank, F.col("total")))
-            .cast(schemas.PAYS["total"].dataType)
-            .alias(f"p{round(q * 100)}")
+    ]
+    for _ in range(2):  # three levels hold every amount of 18 digits
+        parts = levels[-1].groupBy("value_prop", F.shiftright("part", RANGE_BITS).alias("part"))
+        levels.append(parts.agg(F.sum("c").alias("c")))
+
+    # Integer arithmetic for the target rank avoids float error at exact multiples.
+    wanted = F.explode(F.array(*[F.lit(round(q * 10000)) for q in quantiles])).alias("q")
+    found = levels[-1].groupBy("value_prop").agg(F.sum("c").alias("n_amounts")).select("*", wanted)
+    found = found.withColumn("rank", F.expr("(n_amounts * q + 9999) div 10000"))
+    running = Window.partitionBy("value_prop", "q").orderBy("part")
+    for level in reversed(levels):
+        inside = level.select(F.col("value_prop").alias("offer"), "part", "c")
+        match = F.col("value_prop").eqNullSafe(F.col("offer"))
+        if level is not levels[-1]:
+            match &= F.shiftright("part", RANGE_BITS) == F.col("range")
+        ranked = found.join(inside, match).withColumn("before", F.sum("c").over(running) - F.col("c"))
+        found = ranked.where("before < rank AND rank <= before + c").select(
+            "value_prop", "n_amounts", "q", (F.col("rank") - F.col("before")).alias("rank"), F.col("part").alias("range")
         )
-    return ranked.groupBy("value_prop").agg(
-        F.first("n_amounts").cast("long").alias("n_amounts"), *cols
+    amount = (F.col("range").cast("decimal(20,0)") / 100).cast(schemas.PAYS["total"].dataType)
+    return found.groupBy("value_prop").agg(
+        F.first("n_amounts").alias("n_amounts"),
+        *[F.max(F.when(F.col("q") == round(q * 10000), amount)).alias(f"p{round(q * 100)}") for q in quantiles],
     )
 
 
