@@ -20,11 +20,13 @@ from carousel_analytics.plans import (
     approximate,
     backfill,
     daily,
+    experiments,
     feature_steps,
     features,
     loading,
     models,
     payments,
+    point_in_time,
     quality,
     serving,
     spellings,
@@ -35,8 +37,8 @@ from carousel_analytics.plans import (
 )
 
 MODULES = (
-    activity, approximate, backfill, daily, feature_steps, features, loading, models,
-    payments, quality, serving, spellings, streams, summaries, training, users,
+    activity, approximate, backfill, daily, experiments, feature_steps, features, loading, models,
+    payments, point_in_time, quality, serving, spellings, streams, summaries, training, users,
 )
 
 
