@@ -28,6 +28,7 @@ from carousel_analytics.plans import (
     payments,
     point_in_time,
     quality,
+    release,
     serving,
     spellings,
     streams,
@@ -38,7 +39,7 @@ from carousel_analytics.plans import (
 
 MODULES = (
     activity, approximate, backfill, daily, experiments, feature_steps, features, loading, models,
-    payments, point_in_time, quality, serving, spellings, streams, summaries, training, users,
+    payments, point_in_time, quality, release, serving, spellings, streams, summaries, training, users,
 )
 
 

@@ -58,12 +58,17 @@ def coefficient_table(spark: SparkSession, coefs: dict[str, float]) -> DataFrame
     return spark.createDataFrame(list(coefs.items()), "term string, coefficient double")
 
 
-def tap_probability(coefs: dict[str, float]) -> F.Column:
-    """The model's tap probability as a column expression over the measure columns."""
+def tap_log_odds(coefs: dict[str, float]) -> F.Column:
+    """The model's log odds of a tap as a column expression over the measure columns."""
     z = F.lit(coefs["intercept"])
     for c in TAP_MODEL_INPUTS:
         z = z + F.lit(coefs[c]) * F.col(c).cast("double")
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    return z
+
+
+def tap_probability(coefs: dict[str, float]) -> F.Column:
+    """The model's tap probability as a column expression over the measure columns."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-tap_log_odds(coefs)))
 
 
 def evaluate_scores(scored: DataFrame, label: str = "bol_tap_same_day", score: str = "p_tap",
