@@ -278,7 +278,9 @@ def offer_affinity(
     taps: DataFrame, prints: DataFrame, rank: int = 8, top_k: int = 3, seed: int = 7, alpha: float = 1.0
 ) -> DataFrame:
     """Per user, the ``top_k`` offers they were shown but never tapped, ranked by an
-    implicit-feedback ALS model of tap counts: ``user_id, rank, value_prop, score``."""
+    implicit-feedback ALS model of tap counts: ``user_id, rank, value_prop, score``.
+
+    Users who never tapped have no factors of their own and are ranked by the average user's."""
     keys = ["user_id", "value_prop"]
     counts = (
         flatten_event_data(taps).where(keys_present(keys)).groupBy(*keys)
@@ -292,10 +294,13 @@ def offer_affinity(
         seed=seed, coldStartStrategy="drop", nonnegative=True,
     ).fit(ratings)
     shown = flatten_event_data(prints).where(keys_present(keys)).select(*keys).distinct()
-    candidates = shown.join(counts.select(*keys), keys, "left_anti").join(users, "user_id").join(offers, "value_prop")
-    scored = model.transform(candidates.select("user_id", "value_prop", "u", "o")).where(
-        F.col("prediction").isNotNull()
-    )
+    untapped = shown.join(counts.select(*keys), keys, "left_anti").join(offers, "value_prop")
+    scored = model.transform(untapped.join(users, "user_id").select(*keys, "u", "o")).where("prediction IS NOT NULL")
+    average = model.userFactors.agg(*[F.avg(F.col("features")[i]) for i in range(rank)]).first()
+    likes = sum((F.col("features")[i] * F.lit(a) for i, a in enumerate(average)), F.lit(0.0))
+    typical = model.itemFactors.select(F.col("id").alias("o"), likes.cast("float").alias("prediction"))
+    unknown = untapped.join(users, "user_id", "left_anti").join(typical, "o")
+    scored = scored.select(*keys, "prediction").union(unknown.select(*keys, "prediction"))
     order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("value_prop"))
     return (
         scored.withColumn("rank", F.row_number().over(order))

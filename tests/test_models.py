@@ -123,6 +123,9 @@ def test_offer_affinity_ranks_untapped_shown_offers(spark, odd_dir):
         assert (r.user_id, r.value_prop) not in tapped
         assert (r.user_id, r.value_prop) in shown
         assert 1 <= r.rank <= 3
+    # Every user who was shown an offer that somebody tapped, but not they, gets a ranking.
+    known = {o for u, o in tapped if u is not None and o is not None}
+    assert {r.user_id for r in rows} == {u for u, o in shown - tapped if u is not None and o in known}
 
 
 def test_user_segments_cover_every_user_once(spark, odd_dir):
