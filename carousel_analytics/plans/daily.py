@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
 from carousel_analytics.plans.backfill import read_feature_partitions, write_feature_partitions
-from carousel_analytics.plans.features import carousel_features
+from carousel_analytics.plans.features import weighted_features
 from carousel_analytics.plans.quality import source_readiness
 from carousel_analytics.sources.tables import product_table_path, read_sources, storage_root
 from carousel_analytics.windows import parse_date
@@ -59,7 +59,7 @@ def daily_feature_run(
     return the stored rows (without ``pivot_date``)."""
     p = parse_date(pivot)
     check_sources_ready(spark, sources, p)
-    rows = carousel_features(sources["prints"], sources["taps"], sources["pays"], p)
+    rows = weighted_features(sources["prints"], sources["taps"], sources["pays"], p)
     write_feature_partitions(rows.select(F.lit(p).alias("pivot_date"), "*"), dest, p, p)
     return read_feature_partitions(spark, dest, p, p).select(schemas.FEATURE_COLUMNS)
 

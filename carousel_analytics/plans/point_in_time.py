@@ -16,14 +16,14 @@ from carousel_analytics import schemas
 from carousel_analytics.functions.columns import zero_fill
 from carousel_analytics.functions.dates import in_range
 from carousel_analytics.operators.history import OFFER_KEYS, SLOT_KEYS, keys_present
-from carousel_analytics.operators.joins import LABEL_KEYS, replicate
+from carousel_analytics.operators.joins import LABEL_KEYS
 from carousel_analytics.plans.backfill import features_table
 from carousel_analytics.plans.features import MEASURES
 from carousel_analytics.plans.loading import FEATURES_OF_LANDED_LINES_SQL, read_landing
 from carousel_analytics.sources.ingest import committed_files, ingest_sources, loaded_table
 from carousel_analytics.sources.landing import SourceSpec
 from carousel_analytics.sources.tables import product_table_path, storage_root, store_table
-from carousel_analytics.sources.versions import read_table
+from carousel_analytics.sources.versions import COPIES, read_table
 from carousel_analytics.windows import FeatureWindows, date_range
 
 SCORING_HOUR = 4
@@ -125,7 +125,7 @@ def run_point_in_time_training_set(
     pivots = date_range(start, end)[::7]
     table = features_table(product_table_path(base, env, "point_in_time_training_set"))
     rows = point_in_time_features(loaded["prints"], loaded["taps"], loaded["pays"], pivots)
-    store_table(replicate(rows, "weight"), table, pivots)
+    store_table(rows.withColumnRenamed("weight", COPIES), table, pivots)
     return read_table(spark, table)
 
 

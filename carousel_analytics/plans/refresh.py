@@ -11,13 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carousel_analytics.operators.joins import replicate
 from carousel_analytics.plans.backfill import FEATURES_BY_PIVOT_SQL_TEMPLATE, features_table, weighted_features_at
 from carousel_analytics.plans.loading import FEATURES_OF_LANDED_LINES_SQL, read_landing
 from carousel_analytics.sources.ingest import ingest_sources, landed_before, load_log, loaded_table, read_loaded
 from carousel_analytics.sources.landing import SourceSpec
 from carousel_analytics.sources.tables import product_table_path, storage_root, store_table
-from carousel_analytics.sources.versions import StoredTable, commits, last_commit, read_table, version_path
+from carousel_analytics.sources.versions import COPIES, StoredTable, commits, last_commit, read_table, version_path
 from carousel_analytics.windows import FeatureWindows, date_range, parse_date
 
 
@@ -67,7 +66,7 @@ def store_pivots(
     seen = last_commit(spark, load_log(root, env))  # noted before reading: a load in between makes them stale
     loaded = {s.source: read_loaded(spark, s, root, env) for s in specs}
     rows = weighted_features_at(loaded["prints"], loaded["taps"], loaded["pays"], pivots)
-    store_table(replicate(rows, "weight"), features_table(dest), pivots, built_from=seen)
+    store_table(rows.withColumnRenamed("weight", COPIES), features_table(dest), pivots, built_from=seen)
 
 
 def refresh_stale_pivots(

@@ -36,3 +36,28 @@ def test_pivots_at_any_distance_equal_single_runs(spark):
             got = many.where(F.col("pivot_date") == F.lit(p)).select(*schemas.FEATURE_COLUMNS, "weight")
             want = features.weighted_features(*srcs, p).select(*schemas.FEATURE_COLUMNS, "weight")
             assert normalize_rows(spark_rows(got)) == normalize_rows(spark_rows(want)) != []
+
+
+def files_hold(spark, table):
+    """The number of rows in the files of a stored table."""
+    return spark.read.option("basePath", table).parquet(f"{table}/version=*").count()
+
+
+def write_sources(srcs, folder):
+    for name, df in zip(("prints", "taps", "pays"), srcs):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+# One user's 300 prints and 200 taps of an offer on one day are 60,000 feature rows for each pivot.
+HOT = [(1, "a", 0, 3, 300), (2, "a", 0, 3, 2)], [(1, "a", 0, 3, 200)]
+
+
+def test_replaced_pivots_keep_repeated_rows_once(spark, tmp_path):
+    tables = write_sources(sources(spark, *HOT), tmp_path / "in")
+    found = backfill.run_upsert_feature_partitions(spark, tables, root=str(tmp_path))
+    counts = {(r.pivot_date, r.user_id): r["count"] for r in found.groupBy("pivot_date", "user_id").count().collect()}
+    pivots = [DAY + dt.timedelta(d) for d in range(4, 11)]
+    assert counts == {(p, u): n for p in pivots for u, n in ((1, 60_000), (2, 2))}
+    # Three pivots were written twice: their first version stays on disk.
+    assert files_hold(spark, f"{tmp_path}/dev/product/carousel_features") == 2 * (6 + 4)
