@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
-from carousel_analytics.plans import backfill, features
+from carousel_analytics.plans import backfill, features, training
 from tests.helpers import normalize_rows, spark_rows
 
 DAY = dt.date(2025, 4, 1)
@@ -61,3 +61,11 @@ def test_replaced_pivots_keep_repeated_rows_once(spark, tmp_path):
     assert counts == {(p, u): n for p in pivots for u, n in ((1, 60_000), (2, 2))}
     # Three pivots were written twice: their first version stays on disk.
     assert files_hold(spark, f"{tmp_path}/dev/product/carousel_features") == 2 * (6 + 4)
+
+
+def test_the_training_set_keeps_repeated_rows_once(spark, tmp_path):
+    tables = write_sources(sources(spark, *HOT), tmp_path / "in")
+    found = training.run_weekly_training_set(spark, tables, root=str(tmp_path))
+    assert found.columns == training.TRAINING_SET.fieldNames()
+    assert {r.user_id: r["count"] for r in found.groupBy("user_id").count().collect()} == {1: 60_000, 2: 2}
+    assert files_hold(spark, f"{tmp_path}/dev/product/training_set") == 2
