@@ -29,8 +29,10 @@ TAP_MODEL_INPUTS = ["q_prints_past", "q_taps_past", "q_pays_past", "sum_pays_pas
 def fit_tap_model(compact: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> dict[str, float]:
     """Maximum-likelihood logistic coefficients: ``intercept`` and one per measure.
 
-    ``compact`` holds feature rows with a ``weight`` column (the row's multiplicity).
+    ``compact`` holds feature rows with a ``weight`` column (the row's multiplicity).  Rows with equal
+    measures and label are added up first, as every step of the fit reads all rows again.
     """
+    compact = compact.groupBy(*TAP_MODEL_INPUTS, "bol_tap_same_day").agg(F.sum("weight").alias("weight"))
     data = VectorAssembler(inputCols=TAP_MODEL_INPUTS, outputCol="x").transform(
         compact.select(
             *[F.col(c).cast("double").alias(c) for c in TAP_MODEL_INPUTS],

@@ -1,10 +1,12 @@
 """Rows that stand in tables many times, and histories of many pivots.  All rows are made up for the tests."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
 from carousel_analytics import schemas
+from carousel_analytics.operators import models
 from carousel_analytics.plans import backfill, features, training
 from tests.helpers import normalize_rows, spark_rows
 
@@ -69,3 +71,15 @@ def test_the_training_set_keeps_repeated_rows_once(spark, tmp_path):
     assert found.columns == training.TRAINING_SET.fieldNames()
     assert {r.user_id: r["count"] for r in found.groupBy("user_id").count().collect()} == {1: 60_000, 2: 2}
     assert files_hold(spark, f"{tmp_path}/dev/product/training_set") == 2
+
+
+def test_the_tap_model_is_fitted_on_different_rows_only(spark, monkeypatch):
+    seen, fit = [], models.LogisticRegression.fit
+    monkeypatch.setattr(models.LogisticRegression, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    rows = spark.range(4000).select(
+        (F.col("id") % 4 == 0).cast("long").alias("bol_tap_same_day"), (F.col("id") % 3).alias("q_prints_past"),
+        *[F.lit(0).alias(c) for c in models.TAP_MODEL_INPUTS[1:]], F.lit(2).alias("weight"),
+    )
+    coefficients = models.fit_tap_model(rows)
+    assert seen == [6]
+    assert abs(coefficients["intercept"] - math.log(1 / 3)) < 0.01
