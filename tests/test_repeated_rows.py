@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from carousel_analytics import schemas
 from carousel_analytics.operators import models
 from carousel_analytics.plans import backfill, features, training
+from carousel_analytics.plans.comparison import compare_environments
+from carousel_analytics.sources.tables import store_table
+from carousel_analytics.sources.versions import COPIES, StoredTable
 from tests.helpers import normalize_rows, spark_rows
 
 DAY = dt.date(2025, 4, 1)
@@ -83,3 +86,21 @@ def test_the_tap_model_is_fitted_on_different_rows_only(spark, monkeypatch):
     coefficients = models.fit_tap_model(rows)
     assert seen == [6]
     assert abs(coefficients["intercept"] - math.log(1 / 3)) < 0.01
+
+
+def counted_pays(spark, path, *rows):
+    """A counted table of pays: (user, copies), all on one day."""
+    table = StoredTable(path, f"{path}/_commits", schemas.PAYS, "pay_date", counted=True)
+    schema = schemas.PAYS.simpleString().removeprefix("struct<").removesuffix(">") + f",{COPIES}:bigint"
+    store_table(spark.createDataFrame([(DAY, None, u, "a", n) for u, n in rows], schema), table)
+    return table
+
+
+MANY = 10**12  # far too many copies to repeat
+
+
+def test_much_repeated_rows_are_compared_by_their_number(spark, tmp_path):
+    main = {"pays": counted_pays(spark, f"{tmp_path}/main", (1, MANY), (2, 5))}
+    dev = {"pays": counted_pays(spark, f"{tmp_path}/dev", (1, MANY), (1, 7), (3, 1))}
+    found = compare_environments(spark, main, dev, {"pays": "pay_date"}, f"{tmp_path}/differences")
+    assert spark_rows(found) == [("pays", DAY, MANY + 5, MANY + 8, MANY)]
