@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carousel_analytics.sources.tables import store_table
-from carousel_analytics.sources.versions import StoredTable, in_parts, read_table, replaced_folders
+from carousel_analytics.sources.versions import StoredTable, in_parts, read_counted, replaced_folders
 
 
 def erase_users(spark: SparkSession, tables: list[StoredTable], users: DataFrame) -> list[str]:
@@ -25,7 +25,7 @@ def erase_users(spark: SparkSession, tables: list[StoredTable], users: DataFrame
     users = users.select("user_id").where("user_id IS NOT NULL").distinct().checkpoint()
     folders = []
     for table in tables:
-        rows = read_table(spark, table)
+        rows = read_counted(spark, table)
         hit = rows.join(users, "user_id", "left_semi").select(table.part_col).distinct()
         parts = [r[0] for r in hit.collect()]  # one for each day
         if parts:

@@ -9,8 +9,9 @@ from carousel_analytics import schemas
 from carousel_analytics.operators import models
 from carousel_analytics.plans import backfill, features, training
 from carousel_analytics.plans.comparison import compare_environments
+from carousel_analytics.sources.erasure import erase_users
 from carousel_analytics.sources.tables import store_table
-from carousel_analytics.sources.versions import COPIES, StoredTable
+from carousel_analytics.sources.versions import COPIES, StoredTable, read_counted
 from tests.helpers import normalize_rows, spark_rows
 
 DAY = dt.date(2025, 4, 1)
@@ -104,3 +105,10 @@ def test_much_repeated_rows_are_compared_by_their_number(spark, tmp_path):
     dev = {"pays": counted_pays(spark, f"{tmp_path}/dev", (1, MANY), (1, 7), (3, 1))}
     found = compare_environments(spark, main, dev, {"pays": "pay_date"}, f"{tmp_path}/differences")
     assert spark_rows(found) == [("pays", DAY, MANY + 5, MANY + 8, MANY)]
+
+
+def test_users_are_erased_without_repeating_the_rows_of_others(spark, tmp_path):
+    table = counted_pays(spark, f"{tmp_path}/pays", (1, MANY), (2, MANY), (None, 3))
+    erase_users(spark, [table], spark.createDataFrame([(1,)], "user_id long"))
+    left = read_counted(spark, table).select("user_id", COPIES)
+    assert normalize_rows(spark_rows(left)) == normalize_rows([(2, MANY), (None, 3)])
