@@ -112,3 +112,10 @@ def test_users_are_erased_without_repeating_the_rows_of_others(spark, tmp_path):
     erase_users(spark, [table], spark.createDataFrame([(1,)], "user_id long"))
     left = read_counted(spark, table).select("user_id", COPIES)
     assert normalize_rows(spark_rows(left)) == normalize_rows([(2, MANY), (None, 3)])
+
+
+def test_a_backfill_shuffles_no_repeated_rows(spark, tmp_path):
+    tables = write_sources(sources(spark, *HOT), tmp_path / "in")
+    found = backfill.run_backfill_features(spark, tables, "2025-04-05", "2025-04-11", root=str(tmp_path))
+    assert found.count() == 7 * 60_002
+    assert files_hold(spark, f"{tmp_path}/dev/product/carousel_features") == 7 * 2
