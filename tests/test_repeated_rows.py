@@ -119,3 +119,15 @@ def test_a_backfill_shuffles_no_repeated_rows(spark, tmp_path):
     found = backfill.run_backfill_features(spark, tables, "2025-04-05", "2025-04-11", root=str(tmp_path))
     assert found.count() == 7 * 60_002
     assert files_hold(spark, f"{tmp_path}/dev/product/carousel_features") == 7 * 2
+
+
+def test_compact_features_are_written_by_the_tasks_that_computed_them(spark, tmp_path):
+    """A shuffle before the write would move each day of a key once for every pivot, and leave one file for each."""
+    own = {"pivot_date": F.date_add(F.lit(DAY), (F.col("id") % 2).cast("int")), "user_id": F.col("id")}
+    columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.PIVOTED_FEATURES]
+    rows = spark.range(0, 80, 1, 4).select(*columns, F.lit(3).cast("long").alias("weight"))
+    pivots = DAY, DAY + dt.timedelta(1)
+    backfill.write_feature_partitions(rows, str(tmp_path), *pivots)
+    for p in pivots:
+        assert len(list(tmp_path.glob(f"version=*/pivot_date={p}/*.parquet"))) == 4
+    assert backfill.read_feature_partitions(spark, str(tmp_path), *pivots).count() == 3 * 80
